@@ -1,0 +1,28 @@
+"""Size-checked collection and broadcasting of small tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Default upper bound on rows of a table treated as small enough to ship to every task.
+SMALL_TABLE_ROWS = 100_000
+
+
+def collect_if_small(df: DataFrame, column: str, max_rows: int = SMALL_TABLE_ROWS) -> list | None:
+    """Distinct values of ``column`` when there are at most ``max_rows`` of them, else ``None``.
+
+    Only ``max_rows + 1`` values are ever fetched, so the check itself is bounded.
+    """
+    rows = df.select(column).distinct().limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return None
+    return [r[0] for r in rows]
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when it has at most ``max_rows`` rows; unhinted otherwise,
+    so that Spark plans a shuffled join for a large table."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
