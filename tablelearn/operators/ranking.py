@@ -18,14 +18,19 @@ DEFAULT_BUCKETS = 256
 
 
 def _ranked_in_buckets(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column],
-                       rank_col: str, total_col: str | None) -> DataFrame:
-    """Rank rows (0-based) by ``group_cols`` then ``order_cols``, given that the order of
-    ``group_cols`` agrees with the full order. ``total_col`` receives the row count."""
+                       rank_col: str, total_col: str | None,
+                       partition_cols: Sequence[str] = ()) -> DataFrame:
+    """Rank rows (0-based) by ``group_cols`` then ``order_cols`` within each combination of
+    ``partition_cols``, given that the order of ``group_cols`` agrees with the full order.
+    ``total_col`` receives the row count of the partition."""
+    partition_cols = list(partition_cols)
+    group_cols = partition_cols + [c for c in group_cols if c not in partition_cols]
+    buckets_only = [c for c in group_cols if c not in partition_cols]
     counts = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_bucket_rows"))
-    # The count table has one row per bucket; its running total is computed in one small task.
-    running = Window.orderBy(*group_cols).rowsBetween(Window.unboundedPreceding, -1)
-    extra = [F.sum("_bucket_rows").over(Window.partitionBy(F.lit(0))).alias(total_col)] \
-        if total_col else []
+    # The count table has one row per bucket; its running totals are computed in small tasks.
+    outer = Window.partitionBy(*partition_cols) if partition_cols else Window.partitionBy(F.lit(0))
+    running = outer.orderBy(*buckets_only).rowsBetween(Window.unboundedPreceding, -1)
+    extra = [F.sum("_bucket_rows").over(outer).alias(total_col)] if total_col else []
     offsets = counts.select(*group_cols, F.coalesce(F.sum("_bucket_rows").over(running), F.lit(0))
                             .alias("_offset"), *extra)
     within = Window.partitionBy(*group_cols).orderBy(*order_cols)
@@ -36,14 +41,16 @@ def _ranked_in_buckets(df: DataFrame, group_cols: Sequence[str], order_cols: Seq
 
 
 def rank_by_uniform(df: DataFrame, u_col: str, id_col: str, rank_col: str = "rank",
-                    buckets: int = DEFAULT_BUCKETS, total_col: str | None = None) -> DataFrame:
+                    buckets: int = DEFAULT_BUCKETS, total_col: str | None = None,
+                    partition_cols: Sequence[str] = ()) -> DataFrame:
     """0-based rank of every row by ``(u_col, id_col)``, where ``u_col`` is a uniform number in
-    [0, 1) such as :func:`tablelearn.functions.hashing.uniform`. Buckets are equal slices of
-    [0, 1), so no sampling pass is needed."""
+    [0, 1) such as :func:`tablelearn.functions.hashing.uniform`; separately per combination of
+    ``partition_cols`` when given. Buckets are equal slices of [0, 1), so no sampling pass is
+    needed."""
     bucket = F.least(F.floor(F.col(u_col) * F.lit(buckets)), F.lit(buckets - 1)).cast("int")
     with_bucket = df.withColumn("_bucket", bucket)
     ranked = _ranked_in_buckets(with_bucket, ["_bucket"], [F.col(u_col), F.col(id_col)], rank_col,
-                                total_col)
+                                total_col, partition_cols)
     return ranked.drop("_bucket")
 
 
