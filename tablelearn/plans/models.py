@@ -272,7 +272,7 @@ def _tree(max_depth: int = TREE_MAX_DEPTH, leaf_col: str = "") -> DecisionTreeCl
                                   leafCol=leaf_col)
 
 
-def _forest(max_depth: int = FOREST_DEPTH) -> RandomForestClassifier:
+def forest(max_depth: int = FOREST_DEPTH) -> RandomForestClassifier:
     return RandomForestClassifier(labelCol="indexed", featuresCol="poly_vec",
                                   numTrees=FOREST_TREES, maxDepth=max_depth, maxBins=MAX_BINS,
                                   seed=FOREST_SEED)
@@ -285,7 +285,7 @@ def fit_tree(points: DataFrame):
     return indexer, model, rows
 
 
-def _predicted_labels(indexer, model, test: DataFrame) -> DataFrame:
+def predicted_labels(indexer, model, test: DataFrame) -> DataFrame:
     scored = _label_back(indexer).transform(model.transform(test))
     return scored.select("specimen_id", "label",
                          F.col("predicted_label").cast("double").alias("prediction"))
@@ -294,7 +294,7 @@ def _predicted_labels(indexer, model, test: DataFrame) -> DataFrame:
 def decision_tree(spark: SparkSession, root: str) -> DataFrame:
     """Three-class tree on the four slots, scored on the 30% holdout (1-based labels)."""
     indexer, model, rows = fit_tree(load_points(spark, root))
-    return _predicted_labels(indexer, model, rows.where(F.col("is_test")))
+    return predicted_labels(indexer, model, rows.where(F.col("is_test")))
 
 
 def forest_rows(points: DataFrame):
@@ -305,8 +305,8 @@ def forest_rows(points: DataFrame):
 def random_forest(spark: SparkSession, root: str) -> DataFrame:
     """Twenty depth-2 trees on degree-2 features, scored on the 30% holdout."""
     indexer, rows = forest_rows(load_points(spark, root))
-    model = _forest().fit(rows.where(~F.col("is_test")))
-    return _predicted_labels(indexer, model, rows.where(F.col("is_test")))
+    model = forest().fit(rows.where(~F.col("is_test")))
+    return predicted_labels(indexer, model, rows.where(F.col("is_test")))
 
 
 def tree_rules(spark: SparkSession, root: str) -> DataFrame:
@@ -384,6 +384,6 @@ def tree_cv_search(spark: SparkSession, root: str) -> DataFrame:
 def forest_cv_search(spark: SparkSession, root: str) -> DataFrame:
     """Two-fold search over forest depth 2, 4, 8, 12 with twenty trees."""
     _, rows = forest_rows(load_points(spark, root))
-    forest = _forest()
+    forest = forest()
     return _cv_search(rows, forest, forest.maxDepth, FOREST_CV_DEPTHS, FOREST_CV_FOLDS, spark,
                       base={forest.numTrees: FOREST_TREES})
