@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.functions.dates import format_utc_date
 from tablelearn.functions.text import (
-    ASCII_SEPARATORS, PARSE_ERROR_TITLE, is_kept_word, is_valid_revision, kept_words,
+    PARSE_ERROR_TITLE, is_kept_word, is_valid_revision, kept_words,
     lower_text, raw_tokens, unicode_tokens,
 )
 from tablelearn.operators.bounded import collect_if_small
@@ -49,8 +49,7 @@ def _stop_list(stop_words: DataFrame) -> list[str] | None:
 def kept_token_rows(texts: DataFrame, stop_words: DataFrame) -> DataFrame:
     """One row ``(rev_id, word)`` per kept token occurrence of ``texts(rev_id, text)``."""
     stop = _stop_list(stop_words)
-    tokens = texts.select("rev_id", F.explode(F.split(lower_text("text"), ASCII_SEPARATORS))
-                          .alias("word"))
+    tokens = texts.select("rev_id", F.explode(raw_tokens(lower_text("text"))).alias("word"))
     kept = tokens.where(is_kept_word("word", stop))
     if stop is None:
         kept = kept.join(stop_word_set(stop_words), "word", "left_anti")
@@ -172,18 +171,25 @@ def article_words_df(spark: SparkSession, root: str) -> DataFrame:
 
 
 def corpus_word_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Kept tokens, distinct words, valid revisions and revisions with at least one word."""
+    """Kept tokens, distinct words, valid revisions and revisions with at least one word.
+
+    One pass: every kept word occurrence (and one placeholder row per revision without words)
+    is grouped by word with partial counts before the shuffle; the word groups then give the
+    vocabulary size, and the first-position rows count the revisions.
+    """
     words = article_words_df(spark, root)
-    # Revision-level and vocabulary-level contributions, summed in one final aggregate.
-    per_revision = words.select(F.lit(1).alias("rev"), (F.col("n_words") > 0).cast("int").alias("rev_w"),
-                                F.col("n_words").alias("tok"), F.lit(0).alias("voc"))
-    vocabulary = (words.select(F.explode("words").alias("word")).distinct()
-                  .select(F.lit(0).alias("rev"), F.lit(0).alias("rev_w"), F.lit(0).alias("tok"),
-                          F.lit(1).alias("voc")))
-    totals = per_revision.unionByName(vocabulary).agg(
-        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("tok", "voc", "rev", "rev_w")])
-    return totals.select(F.col("tok").alias("total_words"), F.col("voc").alias("distinct_words"),
-                         F.col("rev").alias("revisions"), F.col("rev_w").alias("revisions_with_words"))
+    occurrences = words.select(F.posexplode_outer("words").alias("pos", "word"))
+    per_word = occurrences.groupBy("word").agg(
+        F.count("word").alias("occurrences"),
+        F.count_if(F.col("pos").isNull() | (F.col("pos") == 0)).alias("revisions"),
+        F.count_if(F.col("pos") == 0).alias("revisions_with_words"))
+    totals = per_word.agg(
+        F.coalesce(F.sum("occurrences"), F.lit(0)).cast("long").alias("total_words"),
+        F.count("word").alias("distinct_words"),
+        F.coalesce(F.sum("revisions"), F.lit(0)).cast("long").alias("revisions"),
+        F.coalesce(F.sum("revisions_with_words"), F.lit(0)).cast("long")
+        .alias("revisions_with_words"))
+    return totals
 
 
 def explode_words(spark: SparkSession, root: str) -> DataFrame:
@@ -204,7 +210,7 @@ def stop_word_hits(spark: SparkSession, root: str) -> DataFrame:
     texts = valid_texts(read_revisions(spark, root))
     stops = read_stop_words(spark, root)
     stop = _stop_list(stops)
-    tokens = texts.select(F.explode(F.split(lower_text("text"), ASCII_SEPARATORS)).alias("word"))
+    tokens = texts.select(F.explode(raw_tokens(lower_text("text"))).alias("word"))
     if stop is not None:
         hits = tokens.where(F.col("word").isin(stop))
     else:

@@ -68,7 +68,7 @@ STOP_WORD_HITS_SQL = "WITH " + _VALID + """,
 tokens AS (
     SELECT unnest(regexp_split_to_array(lower(text), '[^A-Za-z0-9_]+')) AS word FROM valid)
 SELECT word, count(*)::BIGINT AS hits FROM tokens
-WHERE word IN (SELECT word FROM stop_words) GROUP BY word"""
+WHERE word <> '' AND word IN (SELECT word FROM stop_words) GROUP BY word"""
 
 UNICODE_WORD_COUNTS_SQL = "WITH " + _VALID + """,
 tokens AS (

@@ -384,6 +384,6 @@ def tree_cv_search(spark: SparkSession, root: str) -> DataFrame:
 def forest_cv_search(spark: SparkSession, root: str) -> DataFrame:
     """Two-fold search over forest depth 2, 4, 8, 12 with twenty trees."""
     _, rows = forest_rows(load_points(spark, root))
-    forest = forest()
-    return _cv_search(rows, forest, forest.maxDepth, FOREST_CV_DEPTHS, FOREST_CV_FOLDS, spark,
-                      base={forest.numTrees: FOREST_TREES})
+    estimator = forest()
+    return _cv_search(rows, estimator, estimator.maxDepth, FOREST_CV_DEPTHS, FOREST_CV_FOLDS,
+                      spark, base={estimator.numTrees: FOREST_TREES})
