@@ -11,8 +11,9 @@ training id). The search runs in two rounds over a grid of cubic cells of side `
    row outside the block can then compete.
 2. **Ball round.** Every uncertified query has a radius ``D`` known to contain at least ``k``
    training rows: its k-th ring candidate, or, for queries with too few candidates, the
-   farthest corner of the smallest coarser cell (side ``h * 2^j``) holding ``k`` rows. All
-   cells meeting the box ``[q - D, q + D]`` are probed, which is exact.
+   farthest corner of the smallest coarser cell (side ``h * 2^j``) holding ``k`` rows. The
+   box ``[q - D, q + D]`` is probed on the coarsest grid level whose cells are at least ``D``
+   wide (at most three cells per axis), which is exact.
 
 Training rows are reduced first: rows with identical coordinates compete only by id, so each
 distinct coordinate keeps its ``k`` smallest ids (a window limit, also applied before the
@@ -81,6 +82,10 @@ def nearest_neighbours(queries: DataFrame, train: DataFrame, k: int, dims: int,
     # Rows at one coordinate compete only by id: keep the k smallest ids per coordinate.
     coordinate = Window.partitionBy(*s_cols, *(["_td"] if differ else []), "tx").orderBy("tid")
     t = t.withColumn("_r", F.row_number().over(coordinate)).where(F.col("_r") <= k).drop("_r")
+    # Both sides feed several joins below; keep them as durable tables in the shared folder.
+    shared_dir(spark)
+    t = t.checkpoint(eager=True)
+    q = q.checkpoint(eager=True)
 
     # Grid geometry from the training extent (model-sized statistics).
     stats = t.agg(F.count(F.lit(1)).alias("n"),
@@ -97,8 +102,8 @@ def nearest_neighbours(queries: DataFrame, train: DataFrame, k: int, dims: int,
     volume = math.prod(max(r, widest * 1e-3) for r in ranges)
     h = (volume * points_per_cell * k / stats["n"]) ** (1.0 / dims)
     h = min(max(h, widest / 4096.0), widest) if widest > 0 else 1.0
+    h = _fit_cell_side(t, h, k * points_per_cell, dims, lo, s_cols)
     levels = max(1, math.ceil(math.log2(widest / h)) + 1)
-    top = [math.floor(r / h) for r in ranges]
 
     def cell(x: str, i: int, side: float) -> Column:
         return F.floor((F.get(x, i) - F.lit(lo[i])) / F.lit(side)).cast("long")
@@ -132,7 +137,6 @@ def nearest_neighbours(queries: DataFrame, train: DataFrame, k: int, dims: int,
                          & (F.col("_kth") < margin * margin * F.lit(1.0 - _SAFETY)))
              .select("qid", "tid", F.col("tlabel").alias("label"), "d2",
                      F.col("rank").cast("int").alias("rank"), "_ok", "_found", "_kth"))
-    shared_dir(spark)
     first = first.checkpoint(eager=True)
     certified = first.where(F.col("_ok")).select("qid", "tid", "label", "d2", "rank")
 
@@ -148,19 +152,59 @@ def nearest_neighbours(queries: DataFrame, train: DataFrame, k: int, dims: int,
         .otherwise(F.col("_coarse2") * F.lit(1.0 + _SAFETY))
     balls = coarse.withColumn("_limit", limit).withColumn(
         "_radius", F.sqrt("_limit") * F.lit(1.0 + _SAFETY) + F.lit(1e-12))
+    # Probe at the coarsest needed level: cells of side h * 2^j >= radius, so the box
+    # [q - radius, q + radius] meets at most three cells per axis.
+    level = F.least(F.lit(levels), F.greatest(
+        F.lit(0), F.ceil(F.log2(F.col("_radius") / F.lit(h))))).cast("int")
+    balls = balls.withColumn("_level", level).checkpoint(eager=True)
+    needed = sorted(r["_level"] for r in balls.select("_level").distinct().collect())
+    if not needed:
+        return certified
+    side = F.lit(h) * F.pow(F.lit(2.0), F.col("_level"))
     for i, c in enumerate(cell_cols):
-        low = F.greatest(F.lit(0), F.floor((F.get("qx", i) - F.lit(lo[i]) - F.col("_radius"))
-                                           / F.lit(h)).cast("long"))
-        high = F.least(F.lit(top[i]), F.floor((F.get("qx", i) - F.lit(lo[i]) + F.col("_radius"))
-                                              / F.lit(h)).cast("long"))
+        low = F.floor((F.get("qx", i) - F.lit(lo[i]) - F.col("_radius")) / side).cast("long")
+        high = F.floor((F.get("qx", i) - F.lit(lo[i]) + F.col("_radius")) / side).cast("long")
         balls = balls.withColumn(c, F.explode(F.sequence(low, F.greatest(low, high))))
-    second = (candidates(balls).where(F.col("d2") <= F.col("_limit"))
+    t_levels = t.select("*", F.explode(F.array(*[F.lit(j) for j in needed])).alias("_level"))
+    t_side = F.lit(h) * F.pow(F.lit(2.0), F.col("_level"))
+    t_levels = t_levels.withColumns(
+        {c: F.floor((F.get("tx", i) - F.lit(lo[i])) / t_side).cast("long")
+         for i, c in enumerate(cell_cols)})
+    joined = balls.join(t_levels, s_cols + ["_level"] + cell_cols)
+    if differ:
+        joined = joined.where(F.col("_qd") != F.col("_td"))
+    joined = joined.withColumn("d2", _sq_dist("qx", "tx", full_dims))
+    second = (joined.where(F.col("d2") <= F.col("_limit"))
               .withColumn("rank", F.row_number().over(by_query)).where(F.col("rank") <= k)
               .select("qid", "tid", F.col("tlabel").alias("label"), "d2",
                       F.col("rank").cast("int").alias("rank")))
     return certified.unionByName(second)
 
 
+def _fit_cell_side(t: DataFrame, h: float, target: float, dims: int, lo: list[float],
+                   s_cols: list[str], halvings: int = 5) -> float:
+    """The largest side among ``h / 2^j`` at which a training row's own cell holds, on
+    average over rows, at most ``target`` rows (sum of squared cell counts over n). Clustered
+    data gets smaller cells than its bounding box suggests. One aggregate over all candidates.
+    """
+    sides = [h / 2 ** j for j in range(halvings + 1)]
+    per_side = t.select("*", F.explode(F.array(*[F.lit(j) for j in range(len(sides))]))
+                        .alias("_j"))
+    side = F.element_at(F.array(*[F.lit(v) for v in sides]), F.col("_j") + 1)
+    cells = [F.floor((F.get("tx", i) - F.lit(lo[i])) / side).cast("long").alias(f"_g{i}")
+             for i in range(dims)]
+    occupancy = (per_side.select(*s_cols, "_j", *cells)
+                 .groupBy(*s_cols, "_j", *[f"_g{i}" for i in range(dims)])
+                 .agg(F.count(F.lit(1)).alias("_pop"))
+                 .groupBy("_j").agg((F.sum(F.col("_pop") * F.col("_pop")) / F.sum("_pop"))
+                                    .alias("_mean")))
+    means = {r["_j"]: r["_mean"] for r in occupancy.collect()}
+    for j, value in enumerate(sides):
+        if means.get(j, 0.0) <= target:
+            return value
+    return sides[-1]
+
+
 def _coarse_radius(open_queries: DataFrame, t: DataFrame, k: int, dims: int,
                    lo_all: list[float], hi_all: list[float], h: float, levels: int,
                    s_cols: list[str], differ: str | None) -> DataFrame:
