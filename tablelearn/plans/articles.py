@@ -22,7 +22,7 @@ from tablelearn.functions.text import (
     PARSE_ERROR_TITLE, is_kept_word, is_valid_revision, kept_words,
     lower_text, raw_tokens, unicode_tokens,
 )
-from tablelearn.operators.bounded import collect_if_small
+from tablelearn.operators.bounded import collect_if_small, ensure_parallelism
 from tablelearn.operators.dedupe import drop_copies
 from tablelearn.session import fresh_path
 from tablelearn.sources.tables import read_revisions, read_stop_words, write_table
@@ -142,7 +142,8 @@ def word_counts_sql(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_words(spark: SparkSession, root: str) -> DataFrame:
     """The vocabulary. Feed copies cannot add words, so no copy removal is needed here."""
-    revisions = read_revisions(spark, root).where(is_valid_revision()).select("rev_id", "text")
+    revisions = ensure_parallelism(read_revisions(spark, root)) \
+        .where(is_valid_revision()).select("rev_id", "text")
     return kept_token_rows(revisions, read_stop_words(spark, root)).select("word").distinct()
 
 
@@ -152,7 +153,8 @@ def approx_vocabulary_size(spark: SparkSession, root: str, rsd: float = 0.01) ->
     Repeated rows and words cannot move the sketch, so copies are not removed: one scan, one
     tiny sketch per task, no shuffle of the data.
     """
-    revisions = read_revisions(spark, root).where(is_valid_revision()).select("rev_id", "text")
+    revisions = ensure_parallelism(read_revisions(spark, root)) \
+        .where(is_valid_revision()).select("rev_id", "text")
     tokens = kept_token_rows(revisions, read_stop_words(spark, root))
     return tokens.agg(F.approx_count_distinct("word", rsd).cast("double")
                       .alias("approx_distinct_words"))
