@@ -1,4 +1,4 @@
-"""Size-checked collection and broadcasting of small tables."""
+"""Size-checked collection of small tables, and spreading of narrow scans."""
 
 from __future__ import annotations
 
@@ -20,14 +20,6 @@ def collect_if_small(df: DataFrame, column: str, max_rows: int = SMALL_TABLE_ROW
     return [r[0] for r in rows]
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows; unhinted otherwise,
-    so that Spark plans a shuffled join for a large table."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def ensure_parallelism(df: DataFrame) -> DataFrame:
     """Spread ``df`` over all cores when its scan yields fewer splits than there are cores.
 

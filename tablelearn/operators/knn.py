@@ -120,7 +120,7 @@ def nearest_neighbours(queries: DataFrame, train: DataFrame, k: int, dims: int,
 
     by_query = Window.partitionBy("qid").orderBy("d2", "tid")
 
-    # Round 1: the query's cell and its neighbours.
+    # Ring round: the query's cell and its neighbours.
     offsets = F.array(*[F.array(*[F.lit(o) for o in off])
                         for off in itertools.product((-1, 0, 1), repeat=dims)])
     ring = q_cells.select("*", F.explode(offsets).alias("_off")).withColumns(
@@ -140,7 +140,7 @@ def nearest_neighbours(queries: DataFrame, train: DataFrame, k: int, dims: int,
     first = first.checkpoint(eager=True)
     certified = first.where(F.col("_ok")).select("qid", "tid", "label", "d2", "rank")
 
-    # Round 2: a ball known to hold k rows around each uncertified query.
+    # Ball round: a ball known to hold k rows around each uncertified query.
     open_queries = q_cells.join(first.where(F.col("_ok")).select("qid").distinct(), "qid",
                                 "left_anti")
     known = first.groupBy("qid").agg(F.max("_found").alias("_found"),

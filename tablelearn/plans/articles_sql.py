@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the article text jobs, used as an independent check.
+"""DuckDB statements for the article text jobs, used as an independent check.
 
 Each statement reads the input tables as views named after them (``article_revisions``,
 ``stop_words``) and states what the job returns without Spark. DuckDB's ``lower`` maps a final

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the feature-engineering jobs, in closed form."""
+"""DuckDB statements for the feature-engineering jobs, in closed form."""
 
 from tablelearn.plans.points_sql import _POINTS
 

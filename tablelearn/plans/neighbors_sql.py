@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the nearest-neighbour jobs: brute force over all
+"""DuckDB statements for the nearest-neighbour jobs: brute force over all
 (query, training) pairs, which the Spark jobs avoid. Distances add the squared slot gaps in
 slot order, as the Spark expression does, so equal distances compare equal on both sides."""
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the point and vector jobs.
+"""DuckDB statements for the point and vector jobs.
 
 ``_POINTS`` rebuilds the dense features: slot i holds the value paired with index i, else 0.
 """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the record-level jobs."""
+"""DuckDB statements for the record-level jobs."""
 
 PEOPLE_OLDER_THAN_30_SQL = """SELECT DISTINCT person_id, name, age FROM people WHERE age > 30"""
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for splits, folds and shards."""
+"""DuckDB statements for splits, folds and shards."""
 
 from tablelearn.plans.points_sql import _POINTS
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the rule-scoring jobs."""
+"""DuckDB statements for the rule-scoring jobs."""
 
 from tablelearn.plans.points_sql import _POINTS
 

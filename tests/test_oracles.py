@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly the rows DuckDB computes over the same tables,
+"""Every job with a DuckDB statement returns exactly the rows DuckDB computes over the same tables,
 on the sf0.01 tables and on the small tables with nulls, repeats and odd values."""
 
 import pytest
@@ -73,6 +73,6 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_matches_reference_sql(spark, scale, job, sql):
+def test_matches_duckdb_statement(spark, scale, job, sql):
     root = data_dir(scale)
     assert_same(job(spark, root), sql, root)
