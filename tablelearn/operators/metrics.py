@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablelearn.operators.ranking import DEFAULT_BUCKETS
+from tablelearn.operators.ranking import bucket_count, range_bucket
 
 
 def accuracy(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
@@ -21,15 +21,14 @@ def accuracy(scored: DataFrame, label: str = "label", prediction: str = "predict
 
 
 def prefix_sums(df: DataFrame, key: str, value: str, out: str,
-                buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                buckets: int | None = None) -> DataFrame:
     """For a table with unique numeric ``key``, append ``out`` = sum of ``value`` over the rows
     with a smaller key. Rows are cut into key ranges so every window task holds one range."""
+    buckets = buckets or bucket_count(df)
     probabilities = [i / buckets for i in range(1, buckets)]
-    edges = sorted(set(df.approxQuantile(key, probabilities, 0.001))) if buckets > 1 else []
-    edge_array = F.array(*[F.lit(float(e)) for e in edges]) if edges else None
-    keyed = F.col(key).cast("double")
-    bucket = F.size(F.filter(edge_array, lambda e: e <= keyed)) if edges else F.lit(0)
-    with_bucket = df.withColumn("_bucket", bucket)
+    edges = sorted(set(float(e) for e in df.approxQuantile(key, probabilities, 0.001))) \
+        if buckets > 1 else []
+    with_bucket = range_bucket(df, key, "_bucket", edges)
     totals = with_bucket.groupBy("_bucket").agg(F.sum(value).alias("_bucket_total"))
     earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_bucket", F.coalesce(F.sum("_bucket_total").over(earlier), F.lit(0))

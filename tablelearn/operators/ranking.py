@@ -11,12 +11,38 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Smallest number of range buckets; larger clusters get more (see :func:`bucket_count`).
 DEFAULT_BUCKETS = 256
 
 
+def bucket_count(df: DataFrame, minimum: int = DEFAULT_BUCKETS) -> int:
+    """Range buckets for ranking ``df``: four per shuffle partition, at least ``minimum``.
+
+    A cluster sized for its data has shuffle partitions of a few hundred megabytes, so each
+    bucket's window task stays well within one executor, and the per-bucket offset table
+    (one row per bucket) stays small enough to broadcast.
+    """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(minimum, 4 * partitions)
+
+
+def range_bucket(df: DataFrame, key_col: str, out_col: str, edges: list[float]) -> DataFrame:
+    """Append ``out_col``: the number of ``edges`` (sorted, distinct) at or below the key, by a
+    binary search per row. NaN keys go after every edge."""
+    if not edges:
+        return df.withColumn(out_col, F.lit(0))
+    splits = [-float("inf"), *edges, float("inf")]
+    keyed = df.withColumn("_range_key", F.col(key_col).cast("double"))
+    bucketed = Bucketizer(splits=splits, inputCol="_range_key", outputCol="_range_bucket",
+                          handleInvalid="keep").transform(keyed)
+    return bucketed.withColumn(out_col, F.col("_range_bucket").cast("int")) \
+        .drop("_range_key", "_range_bucket")
+
+
 def _ranked_in_buckets(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column],
                        rank_col: str, total_col: str | None,
                        partition_cols: Sequence[str] = ()) -> DataFrame:
@@ -41,12 +67,13 @@ def _ranked_in_buckets(df: DataFrame, group_cols: Sequence[str], order_cols: Seq
 
 
 def rank_by_uniform(df: DataFrame, u_col: str, id_col: str, rank_col: str = "rank",
-                    buckets: int = DEFAULT_BUCKETS, total_col: str | None = None,
+                    buckets: int | None = None, total_col: str | None = None,
                     partition_cols: Sequence[str] = ()) -> DataFrame:
     """0-based rank of every row by ``(u_col, id_col)``, where ``u_col`` is a uniform number in
     [0, 1) such as :func:`tablelearn.functions.hashing.uniform`; separately per combination of
     ``partition_cols`` when given. Buckets are equal slices of [0, 1), so no sampling pass is
     needed."""
+    buckets = buckets or bucket_count(df)
     bucket = F.least(F.floor(F.col(u_col) * F.lit(buckets)), F.lit(buckets - 1)).cast("int")
     with_bucket = df.withColumn("_bucket", bucket)
     ranked = _ranked_in_buckets(with_bucket, ["_bucket"], [F.col(u_col), F.col(id_col)], rank_col,
@@ -55,33 +82,20 @@ def rank_by_uniform(df: DataFrame, u_col: str, id_col: str, rank_col: str = "ran
 
 
 def rank_by_key(df: DataFrame, key_col: str, rank_col: str = "rank",
-                buckets: int = DEFAULT_BUCKETS, relative_error: float = 0.001,
+                buckets: int | None = None, relative_error: float = 0.001,
                 total_col: str | None = None) -> DataFrame:
     """0-based rank of every row by a numeric, nearly unique ``key_col`` (ties broken by the
     key only, so give it unique values). Bucket edges come from approximate quantiles; any edges
     give exact ranks, good edges give even buckets."""
+    buckets = buckets or bucket_count(df)
     probabilities = [i / buckets for i in range(1, buckets)]
     edges = df.approxQuantile(key_col, probabilities, relative_error) if buckets > 1 else []
     edges = sorted(set(float(e) for e in edges))
-    key = F.col(key_col).cast("double")
-    if edges:
-        # Number of edges at or below the key: a binary search over a literal array.
-        bucket = _count_at_or_below(key, edges)
-    else:
-        bucket = F.lit(0)
-    with_bucket = df.withColumn("_bucket", bucket)
+    with_bucket = range_bucket(df, key_col, "_bucket", edges)
     ranked = _ranked_in_buckets(with_bucket, ["_bucket"], [F.col(key_col)], rank_col, total_col)
     return ranked.drop("_bucket")
 
 
-def _count_at_or_below(value: Column, edges: list[float]) -> Column:
-    """How many of the sorted ``edges`` are <= ``value`` (a monotone bucket number)."""
-    arr = F.array(*[F.lit(e) for e in edges])
-    # array_position of the first edge strictly above the value, found as the size of the
-    # filtered array; edges are few (one per bucket), so this stays cheap.
-    return F.size(F.filter(arr, lambda e: e <= value))
-
-
 def block_of(rank: Column, n: Column, blocks: int) -> Column:
     """Block number (0 to ``blocks``-1) of a 0-based rank when ``n`` ordered rows are cut into
     ``blocks`` consecutive blocks, the first ``n mod blocks`` of them one row longer."""

@@ -82,6 +82,13 @@ def contiguous_shard_mix(points: DataFrame, shards: int = 8) -> DataFrame:
         "shard", "label", F.col("count").cast("long"), F.col("shard_rows").cast("long"))
 
 
+def partition_profile(df: DataFrame, label: str = "label") -> DataFrame:
+    """Rows and label mix of each physical partition of ``df`` as it is laid out now, to show
+    skew from sorted or clustered input before a job depends on that layout."""
+    return df.groupBy(F.spark_partition_id().alias("partition"), F.col(label).alias("label")) \
+        .agg(F.count(F.lit(1)).alias("count"))
+
+
 # ---------------------------------------------------------------------------------------------
 # Jobs
 # ---------------------------------------------------------------------------------------------
