@@ -17,7 +17,7 @@ from tablelearn.plans.points import featured_specimens, load_points
 from tablelearn.plans.sampling import (
     SHARD_HOLDOUT_SEED, with_contiguous_folds, with_exact_split, with_random_shards,
 )
-from tablelearn.session import fresh_path
+from tablelearn.session import fresh_path, shared_dir
 from tablelearn.sources.tables import read_specimens, write_table
 
 K = 5
@@ -26,9 +26,16 @@ DIMS = 4
 SHARD_TEST_SHARE = 0.25
 
 
+def _durable(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared folder: it feeds the queries, the training side and the
+    scoring, and later stages restart from it instead of recomputing the split."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def knn_scored(points: DataFrame, k: int = K) -> DataFrame:
     """Test points of the exact 30% holdout with their k-NN prediction and correctness."""
-    split = with_exact_split(points)
+    split = _durable(with_exact_split(points))
     test = split.where(F.col("is_test"))
     neighbours = nearest_neighbours(test, split.where(~F.col("is_test")), k, DIMS)
     votes = majority_vote(neighbours)
@@ -45,7 +52,7 @@ def knn_holdout(spark: SparkSession, root: str) -> DataFrame:
 
 def knn_k_sweep(spark: SparkSession, root: str) -> DataFrame:
     """Holdout accuracy for every k from 1 to 10, from one shared top-10 neighbour table."""
-    split = with_exact_split(load_points(spark, root))
+    split = _durable(with_exact_split(load_points(spark, root)))
     test = split.where(F.col("is_test"))
     neighbours = nearest_neighbours(test, split.where(~F.col("is_test")), max(SWEEP), DIMS)
     votes = majority_vote(neighbours, SWEEP)
@@ -63,7 +70,7 @@ def knn_k_sweep(spark: SparkSession, root: str) -> DataFrame:
 
 def knn_kfold(spark: SparkSession, root: str) -> DataFrame:
     """Ten-fold cross-validation of 5-NN: correct and total per fold."""
-    points = with_contiguous_folds(load_points(spark, root))
+    points = _durable(with_contiguous_folds(load_points(spark, root)))
     neighbours = nearest_neighbours(points, points, K, DIMS, differ="fold")
     votes = majority_vote(neighbours)
     scored = points.join(votes, points["specimen_id"] == votes["qid"], "left")
@@ -80,8 +87,8 @@ def knn_per_shard(spark: SparkSession, root: str) -> DataFrame:
         "_v", uniform(SHARD_HOLDOUT_SEED, "specimen_id"))
     ranked = rank_by_uniform(shards, "_v", "specimen_id", "_rank", total_col="_m",
                              partition_cols=["shard"])
-    split = ranked.withColumn(
-        "is_test", F.col("_rank") < F.ceil(F.lit(SHARD_TEST_SHARE) * F.col("_m")))
+    split = _durable(ranked.withColumn(
+        "is_test", F.col("_rank") < F.ceil(F.lit(SHARD_TEST_SHARE) * F.col("_m"))))
     test = split.where(F.col("is_test"))
     neighbours = nearest_neighbours(test, split.where(~F.col("is_test")), K, DIMS, same=["shard"])
     votes = majority_vote(neighbours)
