@@ -32,6 +32,18 @@ def test_kmeans_centres(spark, sf001, pts):
     for c in centres:
         assert min(xs) <= c["center_x"] <= max(xs) and min(ys) <= c["center_y"] <= max(ys)
     assert [c["center_x"] for c in centres] == sorted(c["center_x"] for c in centres)
+    # Each centre is within 1% of the data range of the mean of the points nearest to it.
+    own = {c: [] for c in range(3)}
+    for x, y in zip(xs, ys):
+        d = [(x - c["center_x"]) ** 2 + (y - c["center_y"]) ** 2 for c in centres]
+        own[d.index(min(d))].append((x, y))
+    for c in centres:
+        members = own[c["cluster"]]
+        assert len(members) == c["size"]
+        mx = sum(p[0] for p in members) / len(members)
+        my = sum(p[1] for p in members) / len(members)
+        assert abs(mx - c["center_x"]) <= 0.01 * (max(xs) - min(xs))
+        assert abs(my - c["center_y"]) <= 0.01 * (max(ys) - min(ys))
 
 
 def test_kmeans_cost_never_rises(spark, sf001):
