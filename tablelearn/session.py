@@ -20,6 +20,24 @@ DEFAULT_CONF = {
 }
 
 
+def sized_conf(input_bytes: int, cores: int, partition_bytes: int = 256 * 1024 ** 2) -> dict:
+    """Shuffle and scan settings for an input of ``input_bytes`` on ``cores`` executor cores.
+
+    The initial shuffle partition count gives each shuffle partition about ``partition_bytes``
+    of input (the dedupe shuffle moves roughly the input's text), and at least three per core;
+    adaptive execution then coalesces small partitions and splits skewed ones. Scan splits stay
+    at 128 MB so a task's rows (texts up to a few hundred kilobytes) fit in memory.
+    """
+    partitions = max(3 * cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 ** 2),
+        "spark.sql.files.maxPartitionBytes": str(128 * 1024 ** 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "tablelearn",
                   shuffle_partitions: int | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:

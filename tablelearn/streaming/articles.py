@@ -65,6 +65,19 @@ def latest_rows(changelog: DataFrame, keys: list[str]) -> DataFrame:
             .where(F.col("_n") == 1).drop("_n", "batch_id"))
 
 
+def compact_changelog(spark: SparkSession, changelog: str, keys: list[str], output: str) -> DataFrame:
+    """Rewrite a changelog as its latest rows (tagged with the newest batch id) at ``output``.
+
+    A long-running job appends one row per changed key per batch; compacting now and then
+    keeps reads proportional to the number of keys. Readers switch to ``output`` afterwards.
+    """
+    log = spark.read.parquet(changelog)
+    newest = log.agg(F.max("batch_id")).first()[0]
+    latest = latest_rows(log, keys).withColumn("batch_id", F.lit(newest).cast("long"))
+    latest.write.mode("errorifexists").parquet(output)
+    return spark.read.parquet(output)
+
+
 def start_word_counts(spark: SparkSession, landing: str, stop_words: DataFrame, output: str,
                       checkpoint: str, available_now: bool = True,
                       interval: str | None = None,

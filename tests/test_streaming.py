@@ -62,3 +62,23 @@ def article_word_counts_df_from(revisions, stops):
     return count_words(kept_token_rows(valid_texts(revisions), stops))
 
 
+
+
+def test_compacted_changelog_reads_the_same(spark):
+    work = tempfile.mkdtemp(prefix="changelog-")
+    log = os.path.join(work, "log")
+    spark.createDataFrame([("a", 1, 0), ("b", 2, 0), ("a", 3, 1)],
+                          "word string, counts long, batch_id long").write.parquet(log)
+    compacted = streaming.compact_changelog(spark, log, ["word"], os.path.join(work, "compact"))
+    assert sorted(compacted.select("word", "counts").collect()) == [("a", 3), ("b", 2)]
+    assert {r[0] for r in compacted.select("batch_id").collect()} == {1}
+    assert sorted(streaming.read_word_counts(spark, os.path.join(work, "compact")).collect()) \
+        == [("a", 3), ("b", 2)]
+
+
+def test_sized_conf_scales_partitions():
+    from tablelearn.session import sized_conf
+    small = sized_conf(10 * 1024 ** 2, 8)
+    large = sized_conf(100 * 1024 ** 4, 8000)
+    assert small["spark.sql.shuffle.partitions"] == "24"
+    assert int(large["spark.sql.shuffle.partitions"]) == 409600
