@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # Default upper bound on rows of a table treated as small enough to ship to every task.
 SMALL_TABLE_ROWS = 100_000

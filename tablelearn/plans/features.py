@@ -6,7 +6,7 @@ model-sized; fitting them is one distributed aggregate over the points.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import (
     Bucketizer, Normalizer, OneHotEncoder, PolynomialExpansion, StandardScaler, StringIndexer,
     VectorAssembler,
@@ -17,14 +17,12 @@ from pyspark.sql import functions as F
 from tablelearn.functions.hashing import uniform
 from tablelearn.functions.vectors import from_ml_vector, head_slots, norm, to_ml_vector
 from tablelearn.plans.points import load_points
+from tablelearn.plans.sampling import TREE_SPLIT_SEED, TREE_TEST_SHARE
 
 # Bucket edges for the standardised slots: buckets 0-3 are [-inf, -0.5), [-0.5, 0), [0, 0.5),
 # [0.5, +inf].
 BUCKET_SPLITS = [-float("inf"), -0.5, 0.0, 0.5, float("inf")]
 
-# Seed of the 30/70 holdout used by the tree models and the train-only scaler.
-TREE_SPLIT_SEED = 1
-TREE_TEST_SHARE = 0.3
 
 
 def with_first_two(points: DataFrame) -> DataFrame:
@@ -84,6 +82,7 @@ def polynomial_expansion(input_col: str = "features_vec",
 
 
 def is_tree_test(id_col: str = "specimen_id"):
+    """The 30% holdout of the tree models, also used for the train-only scaler."""
     return uniform(TREE_SPLIT_SEED, id_col) < F.lit(TREE_TEST_SHARE)
 
 
@@ -166,7 +165,3 @@ def scaler_fit_on_train(spark: SparkSession, root: str) -> DataFrame:
     test = points.where(F.col("is_test"))
     return scaler.transform(test).select("specimen_id",
                                          from_ml_vector("scaled").alias("standardized"))
-
-
-def fitted_bucket_pipeline(points: DataFrame) -> PipelineModel:
-    return bucket_pipeline().fit(with_slot_inputs(points))

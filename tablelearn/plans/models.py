@@ -25,13 +25,11 @@ from tablelearn.functions.vectors import from_ml_vector, head_slots, to_ml_vecto
 from tablelearn.operators import metrics
 from tablelearn.operators.tree_rules import leaf_expression, parse_tree, rule_text
 from tablelearn.plans.features import (
-    bucketizer, bucket_assembler, label_indexer, one_hot_assembler, one_hot_encoder,
-    polynomial_expansion, with_slot_inputs,
+    bucketizer, bucket_assembler, is_tree_test, label_indexer, one_hot_assembler,
+    one_hot_encoder, polynomial_expansion, with_slot_inputs,
 )
 from tablelearn.plans.points import SLOT_NAMES, load_points
-from tablelearn.plans.sampling import (
-    LOGISTIC_SPLIT_SEED, LOGISTIC_TEST_SHARE, TREE_SPLIT_SEED, TREE_TEST_SHARE,
-)
+from tablelearn.plans.sampling import LOGISTIC_SPLIT_SEED, LOGISTIC_TEST_SHARE
 from tablelearn.session import fresh_path
 from tablelearn.sources.tables import write_table
 
@@ -252,7 +250,7 @@ def tree_points(points: DataFrame) -> DataFrame:
     return points.select(
         "specimen_id", (F.col("label") + F.lit(1.0)).alias("label"), "features",
         to_ml_vector("features").alias("features_vec"),
-        (uniform(TREE_SPLIT_SEED, "specimen_id") < F.lit(TREE_TEST_SHARE)).alias("is_test"))
+        is_tree_test().alias("is_test"))
 
 
 def _indexed(rows: DataFrame):
