@@ -256,6 +256,29 @@ def article_dump_audit(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("valid_rows", F.lit(0)).cast("long").alias("valid_rows"))
 
 
+def page_revision_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per page: distinct revisions, valid ones, parse errors, redirects and the first and
+    last revision time.
+
+    Revisions are first reduced to one row per rev_id (narrow columns, no text), then grouped by
+    page with partial aggregates before the shuffle, so a page holding a large share of the dump
+    costs one row per task.
+    """
+    revisions = read_revisions(spark, root).select("rev_id", "page_id", "title",
+                                                   "redirect_title", "ts", "text")
+    per_rev = revisions.groupBy("rev_id").agg(
+        F.max("page_id").alias("page_id"), F.max("ts").alias("ts"),
+        F.max(F.coalesce(is_valid_revision(), F.lit(False)).cast("int")).alias("valid"),
+        F.max((F.col("title") == F.lit(PARSE_ERROR_TITLE)).cast("int")).alias("parse_error"),
+        F.max(F.col("redirect_title").isNotNull().cast("int")).alias("redirect"))
+    return per_rev.groupBy("page_id").agg(
+        F.count(F.lit(1)).alias("revisions"),
+        F.sum("valid").cast("long").alias("valid_revisions"),
+        F.coalesce(F.sum("parse_error"), F.lit(0)).cast("long").alias("parse_errors"),
+        F.sum("redirect").cast("long").alias("redirects"),
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+
+
 def parse_error_rate(spark: SparkSession, root: str) -> DataFrame:
     """Share of distinct revisions whose title is the parser's error marker."""
     revisions = read_revisions(spark, root).select("rev_id", "title")

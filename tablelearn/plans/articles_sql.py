@@ -150,3 +150,14 @@ HEAD_ARTICLES_SQL = """WITH revs AS (
     SELECT DISTINCT rev_id, title, redirect_title, ts FROM article_revisions)
 SELECT (row_number() OVER (ORDER BY rev_id))::INTEGER AS rank, rev_id, title, redirect_title, ts
 FROM revs ORDER BY rev_id LIMIT 5"""
+
+PAGE_REVISION_SUMMARY_SQL = """WITH revs AS (
+    SELECT DISTINCT rev_id, page_id, title, redirect_title, ts, text FROM article_revisions)
+SELECT page_id, count(*)::BIGINT AS revisions,
+       count(*) FILTER (WHERE title IS NOT NULL AND title <> '<PARSE ERROR>'
+                        AND redirect_title IS NULL AND text IS NOT NULL)::BIGINT
+           AS valid_revisions,
+       count(*) FILTER (WHERE title = '<PARSE ERROR>')::BIGINT AS parse_errors,
+       count(*) FILTER (WHERE redirect_title IS NOT NULL)::BIGINT AS redirects,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM revs GROUP BY page_id"""

@@ -19,6 +19,7 @@ CASES = [
     (articles.distinct_words, articles_sql.DISTINCT_WORDS_SQL),
     (articles.word_counts_sql, articles_sql.WORD_COUNTS_SQL),
     (articles.parse_error_rate, articles_sql.PARSE_ERROR_RATE_SQL),
+    (articles.page_revision_summary, articles_sql.PAGE_REVISION_SUMMARY_SQL),
     (articles.redirect_breakdown, articles_sql.REDIRECT_BREAKDOWN_SQL),
     (articles.article_dates, articles_sql.ARTICLE_DATES_SQL),
     (articles.lower_text_job, articles_sql.LOWER_TEXT_SQL),
