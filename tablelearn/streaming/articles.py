@@ -51,6 +51,23 @@ def _trigger(writer, available_now: bool, interval: str | None):
     return writer
 
 
+def _start(spark: SparkSession, writer, state_partitions: int | None) -> StreamingQuery:
+    """Start ``writer`` with ``state_partitions`` partitions for its shuffles and state.
+
+    The count is fixed in the checkpoint at the first start and kept on every restart, so it is
+    chosen here for the job rather than inherited from whatever the session happens to hold;
+    by default it is the cluster's core count. The query copies the session settings when it
+    starts, so the session's own value is put back right after.
+    """
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
 def _changelog_writer(output: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("long")) \
@@ -81,14 +98,15 @@ def compact_changelog(spark: SparkSession, changelog: str, keys: list[str], outp
 def start_word_counts(spark: SparkSession, landing: str, stop_words: DataFrame, output: str,
                       checkpoint: str, available_now: bool = True,
                       interval: str | None = None,
-                      max_files_per_trigger: int | None = None) -> StreamingQuery:
+                      max_files_per_trigger: int | None = None,
+                      state_partitions: int | None = None) -> StreamingQuery:
     """Maintain word counts of the valid revisions; changed counts go to ``output``."""
     revisions = revision_stream(spark, landing, max_files_per_trigger)
     valid = revisions.where(is_valid_revision()).select("rev_id", "text")
     counts = count_words(kept_token_rows(valid, stop_words))
     writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(_changelog_writer(output)))
-    return _trigger(writer, available_now, interval).start()
+    return _start(spark, _trigger(writer, available_now, interval), state_partitions)
 
 
 def read_word_counts(spark: SparkSession, output: str) -> DataFrame:
@@ -99,13 +117,14 @@ def read_word_counts(spark: SparkSession, output: str) -> DataFrame:
 
 def start_clean_articles(spark: SparkSession, landing: str, output: str, checkpoint: str,
                          available_now: bool = True, interval: str | None = None,
-                         max_files_per_trigger: int | None = None) -> StreamingQuery:
+                         max_files_per_trigger: int | None = None,
+                         state_partitions: int | None = None) -> StreamingQuery:
     """Append cleaned valid revisions to the Parquet table at ``output`` (exactly once)."""
     revisions = revision_stream(spark, landing, max_files_per_trigger)
     cleaned = clean_article_rows(revisions.where(is_valid_revision()))
     writer = (cleaned.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", output))
-    return _trigger(writer, available_now, interval).start()
+    return _start(spark, _trigger(writer, available_now, interval), state_partitions)
 
 
 def audit_flags(revisions: DataFrame) -> DataFrame:
@@ -129,12 +148,13 @@ def daily_audit(flags: DataFrame) -> DataFrame:
 
 def start_dump_audit(spark: SparkSession, landing: str, output: str, checkpoint: str,
                      available_now: bool = True, interval: str | None = None,
-                     max_files_per_trigger: int | None = None) -> StreamingQuery:
+                     max_files_per_trigger: int | None = None,
+                     state_partitions: int | None = None) -> StreamingQuery:
     """Running per-day audit of the feed; late revisions update the day they belong to."""
     audit = daily_audit(audit_flags(revision_stream(spark, landing, max_files_per_trigger)))
     writer = (audit.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(_changelog_writer(output)))
-    return _trigger(writer, available_now, interval).start()
+    return _start(spark, _trigger(writer, available_now, interval), state_partitions)
 
 
 def read_dump_audit(spark: SparkSession, output: str) -> DataFrame:

@@ -11,8 +11,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="tablelearn-test-")
     session = build_session(
         master="local[8]", shuffle_partitions=8,
-        conf={"spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
-              "spark.driver.memory": "8g",
+        conf={"spark.driver.memory": "8g",
               "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")})
     yield session
     session.stop()
