@@ -30,7 +30,7 @@ from tablelearn.plans.features import (
 )
 from tablelearn.plans.points import SLOT_NAMES, load_points
 from tablelearn.plans.sampling import LOGISTIC_SPLIT_SEED, LOGISTIC_TEST_SHARE
-from tablelearn.session import fresh_path
+from tablelearn.session import fresh_path, sized_caches
 from tablelearn.sources.tables import write_table
 
 # k-means settings: three clusters, seed 5, at most 20 rounds, one k-means|| step.
@@ -94,15 +94,16 @@ def kmeans_centers(spark: SparkSession, root: str) -> DataFrame:
     """Three k-means centres of slots 0 and 1, numbered by x then y, with their sizes."""
     points = load_points(spark, root).withColumn("features2_vec",
                                                  to_ml_vector(head_slots("features", 2)))
-    points.persist()
-    try:
-        model = _kmeans(KMEANS_MAX_ITER).fit(points)
-        centres = _numbered(model.clusterCenters())
-        sizes = (_xy(points).select(_nearest(centres, F.col("x"), F.col("y"))["cluster"]
-                                    .alias("cluster"))
-                 .groupBy("cluster").agg(F.count(F.lit(1)).alias("size")).collect())
-    finally:
-        points.unpersist()
+    with sized_caches(spark):
+        points.persist()
+        try:
+            model = _kmeans(KMEANS_MAX_ITER).fit(points)
+            centres = _numbered(model.clusterCenters())
+            sizes = (_xy(points).select(_nearest(centres, F.col("x"), F.col("y"))["cluster"]
+                                        .alias("cluster"))
+                     .groupBy("cluster").agg(F.count(F.lit(1)).alias("size")).collect())
+        finally:
+            points.unpersist()
     counted = {r["cluster"]: r["size"] for r in sizes}
     rows = [(c, cx, cy, int(counted.get(c, 0))) for c, cx, cy in centres]
     schema = "cluster int, center_x double, center_y double, size bigint"
@@ -117,16 +118,17 @@ def kmeans_convergence(spark: SparkSession, root: str) -> DataFrame:
     """
     points = load_points(spark, root).withColumn("features2_vec",
                                                  to_ml_vector(head_slots("features", 2)))
-    points.persist()
     rows = []
-    try:
-        xy = _xy(points)
-        for steps in CONVERGENCE_STEPS:
-            centres = _numbered(_kmeans(steps).fit(points).clusterCenters())
-            cost = xy.agg(F.sum(_nearest(centres, F.col("x"), F.col("y"))["d2"])).first()[0]
-            rows += [(steps, c, cx, cy, float(cost or 0.0)) for c, cx, cy in centres]
-    finally:
-        points.unpersist()
+    with sized_caches(spark):
+        points.persist()
+        try:
+            xy = _xy(points)
+            for steps in CONVERGENCE_STEPS:
+                centres = _numbered(_kmeans(steps).fit(points).clusterCenters())
+                cost = xy.agg(F.sum(_nearest(centres, F.col("x"), F.col("y"))["d2"])).first()[0]
+                rows += [(steps, c, cx, cy, float(cost or 0.0)) for c, cx, cy in centres]
+        finally:
+            points.unpersist()
     schema = "max_iter int, cluster int, center_x double, center_y double, cost double"
     return spark.createDataFrame(rows, schema)
 
@@ -227,7 +229,8 @@ def logreg_comparison(spark: SparkSession, root: str) -> DataFrame:
     points = load_points(spark, root)
     rows = []
     for name in ("bucketed", "one_hot"):
-        scored = logistic_test_scores(points, name).persist()
+        with sized_caches(spark):
+            scored = logistic_test_scores(points, name).persist()
         acc = metrics.accuracy(scored).first()
         auc = metrics.roc_auc(scored.select(F.col("probability").alias("score"),
                                             (F.col("label") == F.lit(1.0)).alias("is_positive"))
@@ -349,13 +352,14 @@ def _cv_search(rows: DataFrame, estimator, depth_param, depths, folds: int, spar
     grid = grid.addGrid(depth_param, list(depths)).build()
     evaluator = MulticlassClassificationEvaluator(labelCol="indexed", predictionCol="prediction",
                                                   metricName="accuracy")
-    train.persist()
-    try:
-        cv = CrossValidator(estimator=estimator, estimatorParamMaps=grid, evaluator=evaluator,
-                            numFolds=folds, foldCol="fold", parallelism=CV_PARALLELISM)
-        fitted = cv.fit(train)
-    finally:
-        train.unpersist()
+    with sized_caches(spark):
+        train.persist()
+        try:
+            cv = CrossValidator(estimator=estimator, estimatorParamMaps=grid, evaluator=evaluator,
+                                numFolds=folds, foldCol="fold", parallelism=CV_PARALLELISM)
+            fitted = cv.fit(train)
+        finally:
+            train.unpersist()
     means = list(fitted.avgMetrics)
     best = max(range(len(depths)), key=lambda i: (means[i], -depths[i]))
     model = fitted.bestModel

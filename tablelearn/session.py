@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: adaptive execution (coalescing, skew splitting), UTC session time
-# and Arrow transfer for the few pandas steps.
+# Settings every job relies on: adaptive execution (coalescing, skew splitting, also for cached
+# tables), UTC session time and Arrow transfer for the few pandas steps.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
@@ -94,3 +97,22 @@ def _runtime_conf(spark: SparkSession) -> str | None:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused location under the shared folder for a table called ``name``."""
     return f"{shared_dir(spark)}/tables/{name}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def sized_caches(spark: SparkSession) -> Iterator[None]:
+    """Let adaptive execution size the partitions of tables cached inside the block.
+
+    Iterative fits read their cached input once per iteration. By default a cached plan keeps
+    the session's raw shuffle width (for example 200 nearly empty partitions for a small
+    training set), and every iteration pays for that many tasks; with this setting the cached
+    table gets the coalesced partitioning adaptive execution would use anyway. The setting is
+    session-wide while the block runs and is restored afterwards.
+    """
+    key = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
