@@ -101,3 +101,12 @@ def test_vote_ties_go_to_smaller_label(spark):
     assert votes == {1: (1.0, 2), 2: (0.0, 1)}
     swept = {(r["qid"], r["k"]): r["prediction"] for r in majority_vote(df, [1, 3]).collect()}
     assert swept[(1, 1)] == 2.0 and swept[(1, 3)] == 2.0
+
+
+def test_independent_of_partitioning(spark):
+    queries, train = _data(6, 400, 100, 4, hot_share=0.1)
+    qdf, tdf = _frames(spark, queries, train)
+    kwargs = dict(query_id="qid", train_id="tid", features="x")
+    a = nearest_neighbours(qdf, tdf, 5, 4, **kwargs)
+    b = nearest_neighbours(qdf.repartition(7), tdf.repartition(3, "tid"), 5, 4, **kwargs)
+    assert sorted(a.collect()) == sorted(b.collect())
