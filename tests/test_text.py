@@ -78,3 +78,17 @@ def test_top_words_are_ranked_prefix_of_counts(spark, sf001):
         .limit(5).collect()
     assert [(r["word"], r["counts"]) for r in top] == [(r["word"], r["counts"]) for r in counts]
     assert [r["rank"] for r in top] == list(range(1, len(top) + 1))
+
+
+def test_tokens_match_python_on_random_text(spark):
+    import random
+    import re as regex
+    rng = random.Random(17)
+    alphabet = ("abcXYZ019_ ,.;'-\n\t[]{}=#" "ÀÉÎÕÜßàéîõüÿ" "ΑΒΣΩαβσςω" "АБЖЯабжя" "İıſKﬁ")
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 60)))
+             for _ in range(400)]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, t string")
+    got = {r["id"]: r["w"] for r in df.select("id", raw_tokens(lower_text("t")).alias("w"))
+           .collect()}
+    for i, text in enumerate(texts):
+        assert got[i] == regex.findall(r"[A-Za-z0-9_]+", text.lower()), text
