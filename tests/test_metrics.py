@@ -76,3 +76,15 @@ def test_prefix_sums_exact(spark):
         assert got[float(k)] == running
         running += k % 7
     assert df.select(F.sum("v")).first()[0] == running
+
+
+def test_roc_auc_agrees_with_unbinned_evaluator(spark):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    rng = random.Random(23)
+    rows = [(float(rng.randint(0, 20)), rng.random() < 0.35) for _ in range(1500)]
+    df = spark.createDataFrame(rows, "score double, is_positive boolean")
+    ours = metrics.roc_auc(df).first()["auc"]
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label",
+                                              metricName="areaUnderROC", numBins=0)
+    theirs = evaluator.evaluate(df.withColumn("label", F.col("is_positive").cast("double")))
+    assert abs(ours - theirs) < 1e-9
