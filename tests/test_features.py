@@ -96,3 +96,13 @@ def test_feature_summary_single_pass_values(spark):
     row = df.agg(F.count("x"), F.avg("x"), F.stddev_samp("x"), F.min("x"), F.max("x")).first()
     assert row[0] == 4 and row[1] == 3.5 and abs(row[2] - 4.358899) < 1e-6
     assert (row[3], row[4]) == (1.0, 10.0)
+
+
+def test_indexing_works_on_arrays_not_on_ml_vectors(spark):
+    import pytest
+    from pyspark.errors import AnalysisException
+    df = _vectors(spark, [(1, 2)])
+    assert df.select(F.get("a", 1)).first()[0] == 2.0
+    with pytest.raises(AnalysisException):
+        df.select(F.get("v", 1)).collect()
+    assert df.select(F.get(from_ml_vector("v"), 1)).first()[0] == 2.0

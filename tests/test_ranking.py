@@ -49,3 +49,11 @@ def test_splits_do_not_depend_on_partitioning(spark):
     f1 = sampling.with_contiguous_folds(points).select("specimen_id", "fold")
     f2 = sampling.with_contiguous_folds(points.repartition(5)).select("specimen_id", "fold")
     assert f1.exceptAll(f2).count() == 0
+
+
+def test_random_shards_mix_labels_sorted_shards_do_not(spark):
+    root = data_dir("sf0.01")
+    mixed = sampling.random_reshard(spark, root).groupBy("shard").count().collect()
+    assert all(r["count"] == 3 for r in mixed)
+    sorted_mix = sampling.shard_profile(spark, root).groupBy("shard").count().collect()
+    assert sum(1 for r in sorted_mix if r["count"] == 1) >= 6
