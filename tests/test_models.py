@@ -105,3 +105,32 @@ def test_cross_validation_picks_one_best(spark, sf001):
 def test_exact_split_size(spark, pts):
     split = with_exact_split(pts)
     assert split.where("is_test").count() == int(0.3 * pts.count())
+
+
+def test_logistic_outputs_are_functions_of_the_buckets(spark, sf001):
+    from tablelearn.plans import features
+    buckets = features.bucketized_features(spark, sf001)
+    scored = models.logreg_bucketed(spark, sf001).join(buckets, "specimen_id").collect()
+    by_bucket = {}
+    for r in scored:
+        by_bucket.setdefault((r["length_bucket"], r["width_bucket"]), set()).add(
+            round(r["probability"], 12))
+    assert all(len(v) == 1 for v in by_bucket.values())
+    prob = {k: next(iter(v)) for k, v in by_bucket.items()}
+    for axis in (0, 1):
+        pairs = sorted(prob.items(), key=lambda kv: (kv[0][1 - axis], kv[0][axis]))
+        signs = set()
+        for (a, pa), (b, pb) in zip(pairs, pairs[1:]):
+            if a[1 - axis] == b[1 - axis] and pa != pb:
+                signs.add(pb > pa)
+        assert len(signs) <= 1
+    margins = models.logreg_no_intercept(spark, sf001).join(buckets, "specimen_id")
+    zero = margins.where((F.col("length_bucket") == 0) & (F.col("width_bucket") == 0)).collect()
+    assert all(r["margin"] == 0.0 and r["prediction"] == 0.0 for r in zero)
+
+
+def test_equal_features_get_equal_tree_predictions(spark, sf001, pts):
+    for job in (models.decision_tree, models.random_forest):
+        joined = job(spark, sf001).join(pts.select("specimen_id", "features"), "specimen_id")
+        groups = joined.groupBy("features").agg(F.countDistinct("prediction").alias("n"))
+        assert groups.where(F.col("n") > 1).count() == 0
