@@ -134,3 +134,20 @@ def test_equal_features_get_equal_tree_predictions(spark, sf001, pts):
         joined = job(spark, sf001).join(pts.select("specimen_id", "features"), "specimen_id")
         groups = joined.groupBy("features").agg(F.countDistinct("prediction").alias("n"))
         assert groups.where(F.col("n") > 1).count() == 0
+
+
+def test_scoreboard_and_sweep_agree_with_their_jobs(spark, sf001):
+    from tablelearn.plans import neighbors, scoreboard
+    holdout = neighbors.knn_holdout(spark, sf001)
+    correct = holdout.agg(F.sum("correct")).first()[0]
+    total = holdout.count()
+    sweep = {r["k"]: r for r in neighbors.knn_k_sweep(spark, sf001).collect()}
+    assert (sweep[5]["correct"], sweep[5]["total"]) == (correct, total)
+    board = {r["model"]: r for r in scoreboard.model_scoreboard(spark, sf001).collect()}
+    assert board["knn_5"]["accuracy"] == correct / total
+    for name, job in (("logreg_bucketed", models.logreg_bucketed),
+                      ("decision_tree", models.decision_tree),
+                      ("random_forest", models.random_forest)):
+        scored = job(spark, sf001)
+        assert board[name]["test_rows"] == scored.count()
+        assert abs(board[name]["accuracy"] - _accuracy(scored)) < 1e-12
