@@ -151,3 +151,25 @@ def test_scoreboard_and_sweep_agree_with_their_jobs(spark, sf001):
         scored = job(spark, sf001)
         assert board[name]["test_rows"] == scored.count()
         assert abs(board[name]["accuracy"] - _accuracy(scored)) < 1e-12
+
+
+def test_stated_laws(spark, sf001, pts):
+    from tablelearn.plans import sampling
+    folds = [r["fold"] for r in sampling.kfold_assign(spark, sf001).orderBy("specimen_id")
+             .collect()]
+    assert folds == sorted(folds) and set(folds) == set(range(10))
+    split = sampling.random_split(spark, sf001).agg(
+        F.avg(F.col("test_25").cast("double")), F.avg(F.col("test_30").cast("double"))).first()
+    assert abs(split[0] - 0.25) < 0.06 and abs(split[1] - 0.3) < 0.06
+    terms = models.logreg_coefficients(spark, sf001).groupBy("term") \
+        .agg(F.countDistinct("coefficient").alias("n")).collect()
+    assert sorted(r["term"] for r in terms) == ["intercept", "length_bucket", "width_bucket"]
+    assert all(r["n"] == 1 for r in terms)
+    means = {int(r["label"]): (r["x"], r["y"]) for r in pts.groupBy("label").agg(
+        F.avg(F.get("features", 0)).alias("x"), F.avg(F.get("features", 1)).alias("y")).collect()}
+    assigned = models.kmeans_assign(spark, sf001).join(pts, "specimen_id").collect()
+    for r in assigned:
+        x, y = r["features"][0], r["features"][1]
+        d2 = {c: (x - cx) ** 2 + (y - cy) ** 2 for c, (cx, cy) in means.items()}
+        assert d2[r["cluster"]] <= min(d2.values()) + 1e-12
+        assert abs(r["distance"] - d2[r["cluster"]] ** 0.5) < 1e-9
