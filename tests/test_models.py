@@ -173,3 +173,13 @@ def test_stated_laws(spark, sf001, pts):
         d2 = {c: (x - cx) ** 2 + (y - cy) ** 2 for c, (cx, cy) in means.items()}
         assert d2[r["cluster"]] <= min(d2.values()) + 1e-12
         assert abs(r["distance"] - d2[r["cluster"]] ** 0.5) < 1e-9
+
+
+def test_test_rows_never_enter_cross_validation(spark, pts):
+    _, rows = models._indexed(models.tree_points(pts))
+    relabelled = rows.withColumn(
+        "indexed", F.when(F.col("is_test"), (F.col("indexed") + 1) % 3).otherwise(F.col("indexed")))
+    tree = models._tree()
+    a = models._cv_search(rows, tree, tree.maxDepth, (2, 4), 3, spark).orderBy("max_depth")
+    b = models._cv_search(relabelled, tree, tree.maxDepth, (2, 4), 3, spark).orderBy("max_depth")
+    assert [r["cv_accuracy"] for r in a.collect()] == [r["cv_accuracy"] for r in b.collect()]
