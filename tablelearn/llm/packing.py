@@ -225,7 +225,8 @@ def sequences(packed_pieces: DataFrame) -> DataFrame:
     """One row per sequence: ``sequence_id``, its tokens as ``ids``, and ``doc_ids`` in order."""
     own = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return packed_pieces.groupBy("sequence_id").agg(own.alias("own")).select(
-        "sequence_id", F.aggregate("own.ids", F.lit(b""), F.concat).alias("ids"),
+        "sequence_id",
+        F.aggregate("own.ids", F.lit(b""), lambda all, ids: F.concat(all, ids)).alias("ids"),
         F.col("own.doc_id").alias("doc_ids"))
 
 
