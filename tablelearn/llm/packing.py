@@ -46,40 +46,41 @@ class WordEncoder:
         whole, apart = self._ids([b"Two words."])[0], self._ids([b"Two", b"words", b"."])
         if whole != [*chain(*apart)]:
             raise ValueError("the tokenizer has to drop white space and part words from marks")
-        self._ends: dict[str, list[int]] = {}
-        # Plain English letters need no Unicode normalisation, so the model can take them as they
-        # are, which is several times faster.
+        # The model takes plain lower-case letters as they are, several times faster than the
+        # tokenizer with its Unicode normalisation.
         probe = self._tokenizer.model.tokenize("words")
-        self._plain = [token.id for token in probe] == self._ids([b"WORDS"])[0]
-        self._tokens = np.zeros(0, dtype="<u4")
-        self._words = WordTable(self._describe, limit=600_000)
+        self._lowers = [token.id for token in probe] == self._ids([b"WORDS"])[0]
+        self._words = WordTable(self._describe, limit=400_000)
 
     def _ids(self, words: list[bytes]) -> list[list[int]]:
         texts = [word.decode("utf-8", "surrogatepass") for word in words]
         return [own.ids for own in
                 self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _word_ids(self, words: list[bytes]) -> list[list[int]]:
-        found: list[list[int] | None] = []
+    def _part_ids(self, parts: list[bytes]) -> None:
+        """Encode what isn't known yet."""
+        fresh = list({part for part in parts if part not in self._parts})
         tokenize = self._tokenizer.model.tokenize
-        for word in words:
-            core = word.rstrip(b".,;:!?*#$%&")
-            if self._plain and core.isalpha():
-                end = word[len(core):]
-                if end not in self._ends:
-                    self._ends[end] = self._ids([end])[0]
-                found.append([token.id for token in tokenize(core.lower().decode())]
-                             + self._ends[end])
-            else:
-                found.append(None)
-        others = iter(self._ids([word for word, own in zip(words, found) if own is None]))
-        return [next(others) if own is None else own for own in found]
+        plain = [part for part in fresh if self._lowers and part.isalpha() and part.islower()]
+        for part in plain:
+            self._parts[part] = [token.id for token in tokenize(part.decode())]
+        others = [part for part in fresh if part not in self._parts]
+        self._parts.update(zip(others, self._ids(others)))
 
     def _describe(self, words: list[bytes]) -> np.ndarray:
         """Where each word's tokens start among all tokens seen, and how many they are."""
         if not words:
             self._tokens = np.zeros(0, dtype="<u4")
-        found = self._word_ids(words)
+            self._parts: dict[bytes, list[int]] = {}
+        # Letters and the marks behind them are encoded apart, and each only once.
+        cores = [word.rstrip(b".,;:!?*#$%&") for word in words]
+        cores = [core if core.isalpha() or core.decode("utf-8", "replace").isalpha() else word
+                 for core, word in zip(cores, words)]
+        ends = [word[len(core):] for core, word in zip(cores, words)]
+        self._part_ids(cores)
+        self._part_ids(ends)
+        found = [self._parts[core] + self._parts[end] if end else self._parts[core]
+                 for core, end in zip(cores, ends)]
         counts = np.array([len(own) for own in found], dtype=np.int64)
         starts = len(self._tokens) + counts.cumsum() - counts
         tokens = np.fromiter(chain.from_iterable(found), dtype="<u4")
@@ -88,8 +89,9 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The tokens of each text and a separator."""
+        data = [text.encode("utf-8", "surrogatepass") for text in texts]
         numbers, edges = self._words.number(
-            text.encode("utf-8", "surrogatepass") for text in texts)
+            [own.lower() for own in data] if self._lowers else data)
         starts, counts = self._words.rows[numbers].T
         ends = counts.cumsum()
         at = np.arange(counts.sum()) + np.repeat(starts - (ends - counts), counts)
