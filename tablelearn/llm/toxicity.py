@@ -111,7 +111,7 @@ def _log_odds(features: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
 
 
 def fit_toxicity(texts: list[str], toxic: np.ndarray, languages: list[str | None],
-                 epochs: int = 6, batch: int = 32, rate: float = 0.01) -> ToxicityModel:
+                 epochs: int = 10, batch: int = 32, rate: float = 0.02) -> ToxicityModel:
     """Train the network with Adam on texts labelled 0 or 1.
 
     One embedding dimension starts as the feature's log odds, which spares the max pooling a long
