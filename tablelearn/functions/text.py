@@ -1,7 +1,8 @@
 """Text cleaning and tokenising expressions.
 
-Lower-casing is Spark's ``lower``: full Unicode default case mapping, independent of the
-locale (a capital sigma at the end of a word becomes a final sigma).
+Lower-casing follows the full Unicode default case mapping (a capital sigma at the end of a word
+becomes a final sigma). It runs under the UNICODE collation, because plain ``lower`` follows the
+locale of the Java process, which turns ``I`` into a dotless letter under a Turkish one.
 """
 
 from __future__ import annotations
@@ -47,7 +48,7 @@ def is_valid_revision(title: Column | str = "title", redirect_title: Column | st
 
 def lower_text(text: Column | str) -> Column:
     """Unicode lower-casing; null stays null."""
-    return F.lower(_col(text))
+    return F.collate(F.lower(F.collate(_col(text), "UNICODE")), "UTF8_BINARY")
 
 
 def raw_tokens(text: Column | str, pattern: str = ASCII_WORD) -> Column:

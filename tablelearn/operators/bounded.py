@@ -1,4 +1,4 @@
-"""Size-checked collection of small tables, and spreading of narrow scans."""
+"""Size-checked collection of small tables."""
 
 from __future__ import annotations
 
@@ -17,17 +17,3 @@ def collect_if_small(df: DataFrame, column: str, max_rows: int = SMALL_TABLE_ROW
     if len(rows) > max_rows:
         return None
     return [r[0] for r in rows]
-
-
-def ensure_parallelism(df: DataFrame) -> DataFrame:
-    """Spread ``df`` over all cores when its scan yields fewer splits than there are cores.
-
-    A job whose heavy work runs right after the scan (no shuffle in between) is otherwise stuck
-    with one task per file split; small inputs stored as a single row group have one. Large
-    inputs have many splits and are returned unchanged, so no shuffle is added at scale.
-    Filters and column pruning still reach the scan below the added exchange.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -8,8 +8,9 @@ Data flow of the word count, the central job::
       -> lower, split, explode, token filter    one whole-stage-codegen span
       -> partial count per word -> shuffle on word -> final count
 
-Stop words are a small file; after a size check they become an in-list (a hash set) inside the
-token filter. A stop-word table too large for that is removed with a join instead.
+Stop words are removed with an anti-join, for which Spark sends a small table to every task. Only
+the jobs that keep each text's words as a list put them into the token filter itself, after a size
+check, since a join would take every list apart.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from tablelearn.functions.text import (
     PARSE_ERROR_TITLE, is_kept_word, is_valid_revision, kept_words,
     lower_text, raw_tokens, unicode_tokens,
 )
-from tablelearn.operators.bounded import collect_if_small, ensure_parallelism
+from tablelearn.operators.bounded import collect_if_small
 from tablelearn.operators.dedupe import drop_copies
 from tablelearn.session import fresh_path
 from tablelearn.sources.tables import read_revisions, read_stop_words, write_table
@@ -48,12 +49,9 @@ def _stop_list(stop_words: DataFrame) -> list[str] | None:
 
 def kept_token_rows(texts: DataFrame, stop_words: DataFrame) -> DataFrame:
     """One row ``(rev_id, word)`` per kept token occurrence of ``texts(rev_id, text)``."""
-    stop = _stop_list(stop_words)
     tokens = texts.select("rev_id", F.explode(raw_tokens(lower_text("text"))).alias("word"))
-    kept = tokens.where(is_kept_word("word", stop))
-    if stop is None:
-        kept = kept.join(stop_word_set(stop_words), "word", "left_anti")
-    return kept
+    return tokens.where(is_kept_word("word")).join(stop_word_set(stop_words), "word", "left_anti") \
+        .select("rev_id", "word")
 
 
 def kept_word_lists(texts: DataFrame, stop_words: DataFrame,
@@ -100,8 +98,12 @@ def revision_flags(revisions: DataFrame) -> DataFrame:
 
 def clean_article_rows(revisions: DataFrame) -> DataFrame:
     """Valid revisions once each, with the UTC date as ``MM/dd/yyyy`` and lower-cased text."""
-    valid = drop_copies(revisions.where(is_valid_revision()),
-                        "rev_id", "page_id", "title", "ts", "text")
+    return formatted_articles(drop_copies(revisions.where(is_valid_revision()),
+                                          "rev_id", "page_id", "title", "ts", "text"))
+
+
+def formatted_articles(valid: DataFrame) -> DataFrame:
+    """The columns of the cleaned article table, row by row."""
     return valid.select("rev_id", "page_id", "title", format_utc_date("ts").alias("date"),
                         lower_text("text").alias("text"))
 
@@ -142,7 +144,7 @@ def word_counts_sql(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_words(spark: SparkSession, root: str) -> DataFrame:
     """The vocabulary. Feed copies cannot add words, so no copy removal is needed here."""
-    revisions = ensure_parallelism(read_revisions(spark, root)) \
+    revisions = read_revisions(spark, root) \
         .where(is_valid_revision()).select("rev_id", "text")
     return kept_token_rows(revisions, read_stop_words(spark, root)).select("word").distinct()
 
@@ -153,7 +155,7 @@ def approx_vocabulary_size(spark: SparkSession, root: str, rsd: float = 0.01) ->
     Repeated rows and words cannot move the sketch, so copies are not removed: one scan, one
     tiny sketch per task, no shuffle of the data.
     """
-    revisions = ensure_parallelism(read_revisions(spark, root)) \
+    revisions = read_revisions(spark, root) \
         .where(is_valid_revision()).select("rev_id", "text")
     tokens = kept_token_rows(revisions, read_stop_words(spark, root))
     return tokens.agg(F.approx_count_distinct("word", rsd).cast("double")
@@ -211,25 +213,17 @@ def stop_word_hits(spark: SparkSession, root: str) -> DataFrame:
     """How many token occurrences each stop-word line removed from the valid revisions."""
     texts = valid_texts(read_revisions(spark, root))
     stops = read_stop_words(spark, root)
-    stop = _stop_list(stops)
     tokens = texts.select(F.explode(raw_tokens(lower_text("text"))).alias("word"))
-    if stop is not None:
-        hits = tokens.where(F.col("word").isin(stop))
-    else:
-        hits = tokens.join(stop_word_set(stops), "word", "left_semi")
-    return hits.groupBy("word").agg(F.count(F.lit(1)).alias("hits"))
+    return tokens.join(stop_word_set(stops), "word", "left_semi").groupBy("word").agg(F.count(F.lit(1)).alias("hits"))
 
 
 def unicode_word_counts(spark: SparkSession, root: str) -> DataFrame:
     """Word counts with Unicode tokens, so accented, Greek and Cyrillic words stay whole."""
     texts = valid_texts(read_revisions(spark, root))
     stops = read_stop_words(spark, root)
-    stop = _stop_list(stops)
     tokens = texts.select(F.explode(unicode_tokens(lower_text("text"))).alias("word"))
-    kept = tokens.where(is_kept_word("word", stop))
-    if stop is None:
-        kept = kept.join(stop_word_set(stops), "word", "left_anti")
-    return count_words(kept)
+    return count_words(tokens.where(is_kept_word("word"))
+                       .join(stop_word_set(stops), "word", "left_anti"))
 
 
 def article_dump_audit(spark: SparkSession, root: str) -> DataFrame:

@@ -62,8 +62,10 @@ def knn_k_sweep(spark: SparkSession, root: str) -> DataFrame:
     scored = per_k.join(votes, (per_k["specimen_id"] == votes["qid"]) & (per_k["k"] == votes["k"]),
                         "left").select(per_k["k"].cast("int").alias("k"),
                                        (F.col("prediction") == F.col("label")).alias("hit"))
-    out = scored.groupBy("k").agg(F.count_if(F.col("hit")).alias("correct"),
-                                  F.count(F.lit(1)).alias("total"))
+    counted = scored.groupBy("k").agg(F.count_if(F.col("hit")).alias("correct"),
+                                      F.count(F.lit(1)).alias("total"))
+    every_k = spark.range(min(SWEEP), max(SWEEP) + 1).select(F.col("id").cast("int").alias("k"))
+    out = every_k.join(counted, "k", "left").fillna(0, ["correct", "total"])
     return out.withColumn("accuracy", F.try_divide(F.col("correct").cast("double"),
                                                    F.col("total")))
 
@@ -100,13 +102,14 @@ def knn_per_shard(spark: SparkSession, root: str) -> DataFrame:
 
 def unlabelled_predictions(specimens: DataFrame) -> DataFrame:
     """``(specimen_id, predicted_label, votes)`` for specimens with features and no label,
-    from their five nearest labelled points (labels kept 1-based)."""
+    from their five nearest labelled points (labels kept 1-based); without any labelled point
+    both are null."""
     points = featured_specimens(specimens)
     train = points.where(F.col("label").isNotNull())
     queries = points.where(F.col("label").isNull())
     votes = majority_vote(nearest_neighbours(queries, train, K, DIMS))
-    return votes.select(F.col("qid").alias("specimen_id"),
-                        F.col("prediction").alias("predicted_label"), "votes")
+    return queries.join(votes, queries["specimen_id"] == votes["qid"], "left").select(
+        "specimen_id", F.col("prediction").alias("predicted_label"), "votes")
 
 
 def knn_label_unlabelled(spark: SparkSession, root: str) -> DataFrame:

@@ -143,8 +143,12 @@ def feature_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def class_balance(spark: SparkSession, root: str) -> DataFrame:
-    """Points per 0-based class, plus one row (label null) counting unlabelled specimens."""
+    """Points per 0-based class, plus one row (label null) counting unlabelled specimens, which is
+    there even if there are none."""
     specimens = drop_copies(read_specimens(spark, root), "specimen_id", "features", "label")
     keyed = specimens.where(F.col("label").isNull() | F.col("features").isNotNull()).select(
         (F.col("label") - F.lit(1.0)).alias("label"))
-    return keyed.groupBy("label").agg(F.count(F.lit(1)).alias("count"))
+    counted = keyed.groupBy("label").agg(F.count(F.lit(1)).alias("count"))
+    none = spark.range(1).select(F.lit(None).cast("double").alias("label"),
+                                 F.lit(0).cast("long").alias("count"))
+    return counted.union(none).groupBy("label").agg(F.sum("count").alias("count"))

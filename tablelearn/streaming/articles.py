@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablelearn.functions.dates import utc_date
 from tablelearn.functions.text import PARSE_ERROR_TITLE, is_valid_revision
-from tablelearn.plans.articles import clean_article_rows, count_words, kept_token_rows
+from tablelearn.plans.articles import formatted_articles, count_words, kept_token_rows
 from tablelearn.sources.tables import REVISIONS_SCHEMA
 
 # How far ``ingested_at`` may run behind the newest arrival before a repeat can no longer be
@@ -121,7 +121,7 @@ def start_clean_articles(spark: SparkSession, landing: str, output: str, checkpo
                          state_partitions: int | None = None) -> StreamingQuery:
     """Append cleaned valid revisions to the Parquet table at ``output`` (exactly once)."""
     revisions = revision_stream(spark, landing, max_files_per_trigger)
-    cleaned = clean_article_rows(revisions.where(is_valid_revision()))
+    cleaned = formatted_articles(revisions.where(is_valid_revision()))
     writer = (cleaned.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", output))
     return _start(spark, _trigger(writer, available_now, interval), state_partitions)

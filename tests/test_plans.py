@@ -37,8 +37,9 @@ def test_word_count_scan_is_pruned_and_filtered(spark, sf001):
     assert plan.count("HashAggregate") >= 2
 
 
-def test_stop_words_become_a_hash_set(spark, sf001):
-    assert "INSET" in _plan(articles.article_word_counts_df(spark, sf001)).upper()
+def test_stop_words_are_sent_to_every_task(spark, sf001):
+    plan = _plan(articles.article_word_counts_df(spark, sf001))
+    assert "BroadcastHashJoin [word" in plan and "LeftAnti" in plan
 
 
 def test_data_windows_are_partitioned(spark, sf001):
