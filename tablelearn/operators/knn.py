@@ -1,265 +1,186 @@
-"""Exact k-nearest-neighbour search as grid joins, without pairing every query with every
-training row.
+"""Exact k-nearest-neighbour search as joins down a tree of bounding boxes.
 
 Neighbours of a query are the ``k`` training rows with the smallest (squared Euclidean distance,
-training id). The search runs in two rounds over a grid of cubic cells of side ``h``:
-
-1. **Ring round.** Each query probes its own cell and the adjacent ones (3^d cells) through an
-   equi-join on the cell key, keeps its best ``k`` candidates with a per-query window (Spark
-   limits each window group before the shuffle), and is *certified* when it found ``k``
-   candidates and the k-th is strictly closer than the nearest face of the probed block: no
-   row outside the block can then compete.
-2. **Ball round.** Every uncertified query has a radius ``D`` known to contain at least ``k``
-   training rows: its k-th ring candidate, or, for queries with too few candidates, the
-   farthest corner of the smallest coarser cell (side ``h * 2^j``) holding ``k`` rows. The
-   box ``[q - D, q + D]`` is probed on the coarsest grid level whose cells are at least ``D``
-   wide (at most three cells per axis), which is exact.
-
-Training rows are reduced first: rows with identical coordinates compete only by id, so each
-distinct coordinate keeps its ``k`` smallest ids (a window limit, also applied before the
-shuffle). A coordinate repeated by a third of the table therefore costs ``k`` rows, not a
-third of the table, in every later join.
-
-``same`` columns restrict neighbours to rows with equal values (an equi-join key, such as a
-shard); ``differ`` excludes rows with an equal value (such as the query's own fold).
+training id). No query is paired with every training row:
+
+1. Training rows are sorted along a Z-order curve over the quantiles of their leading axes and cut
+   into leaves of neighbouring rows. Each leaf keeps the box around its rows and their number;
+   leaves are grouped into larger boxes until few are left. Boxes follow the data, so a far
+   outlier only stretches the boxes that it is in.
+2. Queries go down the tree twice, one join per level. The first time they follow only the closest
+   boxes that together hold ``k`` rows; the k-th of the rows found there gives a distance within
+   which all neighbours lie. The second time they follow every box within that distance.
+
+A box distance is computed with the same operations, in the same order, as the distance between
+rows. Rounding keeps the order of its inputs, so it can never make a box seem farther than a row in it.
+
+Rows at the same coordinates compete only by id: training rows keep the ``k`` smallest ids per
+coordinate, and equal queries are searched once. A coordinate repeated by a third of a table
+therefore costs ``k`` rows, or one search.
+
+``same`` columns restrict neighbours to rows with equal values (such as a shard); ``differ``
+excludes rows with an equal value (such as the query's own fold).
 """
 
 from __future__ import annotations
 
-import itertools
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablelearn.session import shared_dir
+from tablelearn.operators.ranking import range_bucket
+from tablelearn.session import fresh_path
+from tablelearn.sources.tables import write_table
 
-# Grid cells are sized so that an average occupied cell holds about this many training rows
-# per neighbour wanted.
-POINTS_PER_CELL = 1.0
+# Training rows per leaf and boxes per larger box, as powers of two.
+LEAF_BITS = 4
+GROUP_BITS = 4
 
-# The grid spans at most this many leading dimensions; distances always use all of them. A
-# distance over fewer dimensions never exceeds the full one, so the pruning stays exact.
-MAX_GRID_DIMS = 4
+# Queries start at the lowest level of the tree with at most this many boxes.
+TOP_BOXES = 64
 
-# Relative slack for floating-point rounding: certification is made slightly stricter and the
-# probed ball slightly larger, so rounding can only cost work, never a neighbour.
-_SAFETY = 1e-9
+# Axes and quantile bits per axis of the sort order. It only decides how compact the boxes are;
+# distances always use all axes.
+SORT_AXES = 4
+SORT_BITS = 8
 
 
-def _sq_dist(a: str, b: str, dims: int) -> Column:
-    total = None
-    for i in range(dims):
-        diff = F.get(a, i) - F.get(b, i)
-        total = diff * diff if total is None else total + diff * diff
+def _sum_of_squares(gaps: list[Column]) -> Column:
+    total = gaps[0] * gaps[0]
+    for gap in gaps[1:]:
+        total = total + gap * gap
     return total
 
 
+def _z_order(train: DataFrame, axes: int) -> DataFrame:
+    """Append ``_z``: the quantile numbers of the leading ``axes``, bit by bit in turn."""
+    columns = [f"_x{i}" for i in range(axes)]
+    train = train.withColumns({c: F.get("tx", i) for i, c in enumerate(columns)})
+    steps = 1 << SORT_BITS
+    quantiles = train.approxQuantile(columns, [i / steps for i in range(1, steps)], 1 / steps)
+    for column, edges in zip(columns, quantiles):
+        train = range_bucket(train, column, f"{column}_rank", sorted(set(edges)))
+    z = F.lit(0).cast("long")
+    for bit in range(SORT_BITS):
+        for i, column in enumerate(columns):
+            own = F.shiftright(F.col(f"{column}_rank").cast("long"), bit).bitwiseAND(F.lit(1))
+            z = z + F.shiftleft(own, bit * axes + i)
+    return train.withColumn("_z", z).drop(*columns, *[f"{c}_rank" for c in columns])
+
+
+def _leaves(train: DataFrame, same: list[str], dims: int) -> DataFrame:
+    """The training rows as a written table, with the number of their leaf as ``node``."""
+    order = [*same, "_z", "tx", "tid"]
+    placed = (_z_order(train, min(dims, SORT_AXES)).repartitionByRange(*order)
+              .sortWithinPartitions(*order)
+              # The partition number in the upper 31 bits, the row's place in it in the lower 33.
+              .withColumn("_place", F.monotonically_increasing_id()).drop("_z"))
+    rows = write_table(placed, fresh_path(train.sparkSession, "neighbour_rows"))
+    place = F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+    longest = rows.agg(F.max(place)).first()[0] or 0
+    # Leaf numbers of consecutive partitions follow each other closely, for compact upper levels.
+    bits = max(0, longest.bit_length() - LEAF_BITS)
+    return rows.withColumn("node", F.shiftleft(F.shiftright("_place", 33), bits)
+                           + F.shiftright(place, LEAF_BITS)).drop("_place")
+
+
+def _corners(low: str, high: str, dims: int) -> list[Column]:
+    """Aggregates for the box around the corners or rows of a group."""
+    return [F.array(*[edge(F.get(side, i)) for i in range(dims)]).alias(name)
+            for edge, side, name in ((F.min, low, "low"), (F.max, high, "high"))]
+
+
+def _levels(leaves: DataFrame, same: list[str], dims: int) -> list[DataFrame]:
+    """Tables of boxes from the leaves upwards: ``node``, its ``parent``, the ``low`` and ``high``
+    corner, the number of ``rows``, the ``mixed_rows`` that are left without the largest group of
+    equal ``_td``, and the ``first`` and ``last`` value of ``_td``."""
+    keys = [*same, "node"]
+    groups = leaves.groupBy(*keys, "_td").agg(F.count(F.lit(1)).alias("rows"),
+                                              *_corners("tx", "tx", dims))
+    levels = []
+    while True:
+        groups = write_table(groups, fresh_path(leaves.sparkSession, "neighbour_boxes"))
+        parent = F.shiftright("node", GROUP_BITS)
+        levels.append(groups.groupBy(*keys, parent.alias("parent")).agg(
+            F.sum("rows").alias("rows"), (F.sum("rows") - F.max("rows")).alias("mixed_rows"),
+            F.min("_td").alias("first"), F.max("_td").alias("last"),
+            *_corners("low", "high", dims)))
+        if groups.select("node").distinct().count() <= TOP_BOXES:
+            return levels
+        groups = groups.withColumn("node", parent).groupBy(*keys, "_td").agg(
+            F.sum("rows").alias("rows"), *_corners("low", "high", dims))
+
+
+def _opened(reached: DataFrame, level: DataFrame, same: list[str], dims: int) -> DataFrame:
+    """The boxes inside those in ``reached``, with the squared distances ``near`` and ``far`` of
+    their closest and farthest point and the ``usable`` rows, at least; none without any."""
+    gaps = [(F.get("low", i) - F.get("qx", i), F.get("qx", i) - F.get("high", i))
+            for i in range(dims)]
+    usable = F.when(F.col("first") != F.col("last"), F.col("mixed_rows")) \
+        .when(F.col("first") != F.col("_qd"), F.col("rows"))
+    return (reached.withColumnRenamed("node", "parent").join(level, [*same, "parent"])
+            .withColumns({
+                "usable": usable,
+                "near": _sum_of_squares([F.greatest(*gap, F.lit(0.0)) for gap in gaps]),
+                "far": _sum_of_squares([F.greatest(-below, -above) for below, above in gaps])})
+            .where("usable > 0"))
+
+
 def nearest_neighbours(queries: DataFrame, train: DataFrame, k: int, dims: int, *,
                        query_id: str = "specimen_id", train_id: str = "specimen_id",
                        features: str = "features", label: str = "label",
-                       same: Sequence[str] = (), differ: str | None = None,
-                       points_per_cell: float = POINTS_PER_CELL) -> DataFrame:
+                       same: Sequence[str] = (), differ: str | None = None) -> DataFrame:
     """``(qid, tid, label, d2, rank)`` for the ``k`` nearest training rows of every query.
 
     ``rank`` runs from 1 by (d2, tid). Queries with fewer than ``k`` eligible training rows get
     all of them. Features are dense ``array<double>`` of length ``dims`` without nulls.
     """
-    spark = queries.sparkSession
-    full_dims = dims
-    dims = min(dims, MAX_GRID_DIMS)
-    same = list(same)
     s_cols = [f"_s{i}" for i in range(len(same))]
+    # Without ``differ``, constants that always differ.
     q = queries.select(F.col(query_id).alias("qid"), F.col(features).alias("qx"),
-                       *[F.col(c).alias(a) for c, a in zip(same, s_cols)],
-                       *([F.col(differ).alias("_qd")] if differ else []))
+                       (F.col(differ) if differ else F.lit(1)).alias("_qd"),
+                       *[F.col(c).alias(a) for c, a in zip(same, s_cols)])
     t = train.select(F.col(train_id).alias("tid"), F.col(features).alias("tx"),
                      F.col(label).alias("tlabel"),
-                     *[F.col(c).alias(a) for c, a in zip(same, s_cols)],
-                     *([F.col(differ).alias("_td")] if differ else []))
-
-    # Rows at one coordinate compete only by id: keep the k smallest ids per coordinate.
-    coordinate = Window.partitionBy(*s_cols, *(["_td"] if differ else []), "tx").orderBy("tid")
+                     (F.col(differ) if differ else F.lit(0)).alias("_td"),
+                     *[F.col(c).alias(a) for c, a in zip(same, s_cols)]).where("_td IS NOT NULL")
+    coordinate = Window.partitionBy(*s_cols, "_td", "tx").orderBy("tid")
     t = t.withColumn("_r", F.row_number().over(coordinate)).where(F.col("_r") <= k).drop("_r")
-    # Both sides feed several joins below; keep them as durable tables in the shared folder.
-    shared_dir(spark)
-    t = t.checkpoint(eager=True)
-    q = q.checkpoint(eager=True)
-
-    # Grid geometry from the training extent (model-sized statistics).
-    stats = t.agg(F.count(F.lit(1)).alias("n"),
-                  *[F.min(F.get("tx", i)).alias(f"lo{i}") for i in range(full_dims)],
-                  *[F.max(F.get("tx", i)).alias(f"hi{i}") for i in range(full_dims)]).first()
-    schema = "qid long, tid long, label double, d2 double, rank int"
-    if not stats or not stats["n"]:
-        return spark.createDataFrame([], schema)
-    lo_all = [float(stats[f"lo{i}"]) for i in range(full_dims)]
-    hi_all = [float(stats[f"hi{i}"]) for i in range(full_dims)]
-    lo = lo_all[:dims]
-    ranges = [hi_all[i] - lo[i] for i in range(dims)]
-    widest = max(ranges) if max(ranges) > 0 else 1.0
-    volume = math.prod(max(r, widest * 1e-3) for r in ranges)
-    h = (volume * points_per_cell * k / stats["n"]) ** (1.0 / dims)
-    h = min(max(h, widest / 4096.0), widest) if widest > 0 else 1.0
-    h = _fit_cell_side(t, h, k * points_per_cell, dims, lo, s_cols)
-    levels = max(1, math.ceil(math.log2(widest / h)) + 1)
-
-    def cell(x: str, i: int, side: float) -> Column:
-        return F.floor((F.get(x, i) - F.lit(lo[i])) / F.lit(side)).cast("long")
-
-    cell_cols = [f"_c{i}" for i in range(dims)]
-    t_cells = t.withColumns({c: cell("tx", i, h) for i, c in enumerate(cell_cols)})
-    q_cells = q.withColumns({f"_qc{i}": cell("qx", i, h) for i in range(dims)})
-
-    def candidates(probes: DataFrame) -> DataFrame:
-        joined = probes.join(t_cells, s_cols + cell_cols)
-        if differ:
-            joined = joined.where(F.col("_qd") != F.col("_td"))
-        return joined.withColumn("d2", _sq_dist("qx", "tx", full_dims))
-
-    by_query = Window.partitionBy("qid").orderBy("d2", "tid")
-
-    # Ring round: the query's cell and its neighbours.
-    offsets = F.array(*[F.array(*[F.lit(o) for o in off])
-                        for off in itertools.product((-1, 0, 1), repeat=dims)])
-    ring = q_cells.select("*", F.explode(offsets).alias("_off")).withColumns(
-        {c: F.col(f"_qc{i}") + F.get("_off", i) for i, c in enumerate(cell_cols)})
-    found = candidates(ring).withColumn("rank", F.row_number().over(by_query)) \
-        .where(F.col("rank") <= k)
-    per_query = Window.partitionBy("qid")
-    margin = F.least(*[F.least(F.get("qx", i) - F.lit(lo[i]) - (F.col(f"_qc{i}") - 1) * F.lit(h),
-                               F.lit(lo[i]) + (F.col(f"_qc{i}") + 2) * F.lit(h) - F.get("qx", i))
-                       for i in range(dims)])
-    first = (found.withColumn("_found", F.count(F.lit(1)).over(per_query))
-             .withColumn("_kth", F.max("d2").over(per_query))
-             .withColumn("_ok", (F.col("_found") >= k)
-                         & (F.col("_kth") < margin * margin * F.lit(1.0 - _SAFETY)))
-             .select("qid", "tid", F.col("tlabel").alias("label"), "d2",
-                     F.col("rank").cast("int").alias("rank"), "_ok", "_found", "_kth"))
-    first = first.checkpoint(eager=True)
-    certified = first.where(F.col("_ok")).select("qid", "tid", "label", "d2", "rank")
-
-    # Ball round: a ball known to hold k rows around each uncertified query.
-    open_queries = q_cells.join(first.where(F.col("_ok")).select("qid").distinct(), "qid",
-                                "left_anti")
-    known = first.groupBy("qid").agg(F.max("_found").alias("_found"),
-                                     F.max("_kth").alias("_kth"))
-    open_queries = open_queries.join(known, "qid", "left")
-    coarse = _coarse_radius(open_queries, t, k, dims, lo_all, hi_all, h, levels, s_cols, differ)
-    # Candidates must lie within the limit; the probed box is padded against rounding.
-    limit = F.when(F.col("_found") >= k, F.col("_kth")) \
-        .otherwise(F.col("_coarse2") * F.lit(1.0 + _SAFETY))
-    balls = coarse.withColumn("_limit", limit).withColumn(
-        "_radius", F.sqrt("_limit") * F.lit(1.0 + _SAFETY) + F.lit(1e-12))
-    # Probe at the coarsest needed level: cells of side h * 2^j >= radius, so the box
-    # [q - radius, q + radius] meets at most three cells per axis.
-    level = F.least(F.lit(levels), F.greatest(
-        F.lit(0), F.ceil(F.log2(F.col("_radius") / F.lit(h))))).cast("int")
-    balls = balls.withColumn("_level", level).checkpoint(eager=True)
-    needed = sorted(r["_level"] for r in balls.select("_level").distinct().collect())
-    if not needed:
-        return certified
-    side = F.lit(h) * F.pow(F.lit(2.0), F.col("_level"))
-    for i, c in enumerate(cell_cols):
-        low = F.floor((F.get("qx", i) - F.lit(lo[i]) - F.col("_radius")) / side).cast("long")
-        high = F.floor((F.get("qx", i) - F.lit(lo[i]) + F.col("_radius")) / side).cast("long")
-        balls = balls.withColumn(c, F.explode(F.sequence(low, F.greatest(low, high))))
-    t_levels = t.select("*", F.explode(F.array(*[F.lit(j) for j in needed])).alias("_level"))
-    t_side = F.lit(h) * F.pow(F.lit(2.0), F.col("_level"))
-    t_levels = t_levels.withColumns(
-        {c: F.floor((F.get("tx", i) - F.lit(lo[i])) / t_side).cast("long")
-         for i, c in enumerate(cell_cols)})
-    joined = balls.join(t_levels, s_cols + ["_level"] + cell_cols)
-    if differ:
-        joined = joined.where(F.col("_qd") != F.col("_td"))
-    joined = joined.withColumn("d2", _sq_dist("qx", "tx", full_dims))
-    second = (joined.where(F.col("d2") <= F.col("_limit"))
-              .withColumn("rank", F.row_number().over(by_query)).where(F.col("rank") <= k)
-              .select("qid", "tid", F.col("tlabel").alias("label"), "d2",
-                      F.col("rank").cast("int").alias("rank")))
-    return certified.unionByName(second)
-
-
-def _fit_cell_side(t: DataFrame, h: float, target: float, dims: int, lo: list[float],
-                   s_cols: list[str], halvings: int = 5) -> float:
-    """The largest side among ``h / 2^j`` at which a training row's own cell holds, on
-    average over rows, at most ``target`` rows (sum of squared cell counts over n). Clustered
-    data gets smaller cells than its bounding box suggests. One aggregate over all candidates.
-    """
-    sides = [h / 2 ** j for j in range(halvings + 1)]
-    per_side = t.select("*", F.explode(F.array(*[F.lit(j) for j in range(len(sides))]))
-                        .alias("_j"))
-    side = F.element_at(F.array(*[F.lit(v) for v in sides]), F.col("_j") + 1)
-    cells = [F.floor((F.get("tx", i) - F.lit(lo[i])) / side).cast("long").alias(f"_g{i}")
-             for i in range(dims)]
-    occupancy = (per_side.select(*s_cols, "_j", *cells)
-                 .groupBy(*s_cols, "_j", *[f"_g{i}" for i in range(dims)])
-                 .agg(F.count(F.lit(1)).alias("_pop"))
-                 .groupBy("_j").agg((F.sum(F.col("_pop") * F.col("_pop")) / F.sum("_pop"))
-                                    .alias("_mean")))
-    means = {r["_j"]: r["_mean"] for r in occupancy.collect()}
-    for j, value in enumerate(sides):
-        if means.get(j, 0.0) <= target:
-            return value
-    return sides[-1]
-
-
-def _coarse_radius(open_queries: DataFrame, t: DataFrame, k: int, dims: int,
-                   lo_all: list[float], hi_all: list[float], h: float, levels: int,
-                   s_cols: list[str], differ: str | None) -> DataFrame:
-    """Append ``_coarse2``: a squared radius holding at least ``k`` eligible rows - the
-    farthest corner of the smallest coarse cell around the query with ``k`` rows, or of the
-    whole training extent when no cell has enough. Dimensions beyond the grid add their
-    extent."""
-    lo = lo_all[:dims]
-    level_ids = F.sequence(F.lit(1), F.lit(levels))
-
-    def side(level: Column) -> Column:
-        return F.lit(h) * F.pow(F.lit(2.0), level)
-
-    def cells(x: str, level: Column) -> dict[str, Column]:
-        return {f"_l{i}": F.floor((F.get(x, i) - F.lit(lo[i])) / side(level)).cast("long")
-                for i in range(dims)}
-
-    def far(i: int) -> Column:
-        """Largest gap along dimension ``i`` between the query and the training extent."""
-        return F.greatest(F.abs(F.get("qx", i) - F.lit(lo_all[i])),
-                          F.abs(F.get("qx", i) - F.lit(hi_all[i])))
-
-    beyond_grid = F.lit(0.0)
-    for i in range(dims, len(lo_all)):
-        beyond_grid = beyond_grid + far(i) * far(i)
-
-    lvl_cols = [f"_l{i}" for i in range(dims)]
-    tl = t.select("*", F.explode(level_ids).alias("_level"))
-    tl = tl.withColumns(cells("tx", F.col("_level")))
-    totals = tl.groupBy(*s_cols, "_level", *lvl_cols).agg(F.count(F.lit(1)).alias("_total"))
-    ql = open_queries.select("qid", "qx", *s_cols, *(["_qd"] if differ else []),
-                             F.explode(level_ids).alias("_level"))
-    ql = ql.withColumns(cells("qx", F.col("_level")))
-    counted = ql.join(totals, s_cols + ["_level"] + lvl_cols, "left")
-    eligible = F.coalesce(F.col("_total"), F.lit(0))
-    if differ:
-        own = tl.groupBy(*s_cols, "_td", "_level", *lvl_cols).agg(
-            F.count(F.lit(1)).alias("_own"))
-        counted = counted.join(own.withColumnRenamed("_td", "_qd"),
-                               s_cols + ["_qd", "_level"] + lvl_cols, "left")
-        eligible = eligible - F.coalesce(F.col("_own"), F.lit(0))
-    corner2 = F.lit(0.0)
-    for i in range(dims):
-        gap = F.greatest(
-            F.get("qx", i) - F.lit(lo[i]) - F.col(f"_l{i}") * side(F.col("_level")),
-            F.lit(lo[i]) + (F.col(f"_l{i}") + 1) * side(F.col("_level")) - F.get("qx", i))
-        corner2 = corner2 + gap * gap
-    best = counted.where(eligible >= k).groupBy("qid").agg(
-        F.min(F.struct(F.col("_level"), corner2.alias("_d2")))["_d2"].alias("_level_d2"))
-    extent2 = F.lit(0.0)
-    for i in range(dims):
-        extent2 = extent2 + far(i) * far(i)
-    return (open_queries.join(best, "qid", "left")
-            .withColumn("_coarse2", F.coalesce(F.col("_level_d2"), extent2) + beyond_grid)
-            .drop("_level_d2"))
+
+    leaves = _leaves(t, s_cols, dims)
+    levels = _levels(leaves, s_cols, dims)
+    tops = [row[0] for row in levels[-1].select("parent").distinct().collect()]
+    top = F.explode(F.array(*map(F.lit, tops)).cast("array<bigint>")).alias("node")
+    point = [*s_cols, "_qd", "qx"]
+    by_point = Window.partitionBy(*point)
+    d2 = _sum_of_squares([F.get("qx", i) - F.get("tx", i) for i in range(dims)])
+
+    def compared(reached: DataFrame) -> DataFrame:
+        """The usable rows of the leaves reached, with their rank."""
+        return (reached.join(leaves, [*s_cols, "node"]).where("_qd <> _td")
+                .withColumn("d2", d2).where(F.col("d2") <= F.col("limit"))
+                .withColumn("rank", F.row_number().over(by_point.orderBy("d2", "tid")))
+                .where(F.col("rank") <= k))
+
+    reached = q.select(*point).distinct().select("*", top)
+    closer = by_point.orderBy(F.col("near") + F.col("far"), "node").rowsBetween(
+        Window.unboundedPreceding, -1)
+    for level in reversed(levels):
+        reached = (_opened(reached, level, s_cols, dims)
+                   .withColumn("closer_rows", F.coalesce(F.sum("usable").over(closer), F.lit(0)))
+                   .where(F.col("closer_rows") < k).select(*point, "node"))
+    everywhere = F.lit(float("inf"))
+    limits = compared(reached.withColumn("limit", everywhere)).groupBy(*point).agg(
+        F.when(F.count(F.lit(1)) >= k, F.max("d2")).otherwise(everywhere).alias("limit"))
+
+    reached = limits.select("*", top)
+    for level in reversed(levels):
+        reached = _opened(reached, level, s_cols, dims).where("near <= limit") \
+            .select(*point, "limit", "node")
+    found = compared(reached).groupBy(*point).agg(F.collect_list(
+        F.struct("tid", F.col("tlabel").alias("label"), "d2", "rank")).alias("found"))
+    return q.join(found, point).select("qid", F.inline("found"))
 
 
 def majority_vote(neighbours: DataFrame, ks: Sequence[int] | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 """Nearest-neighbour classification jobs: holdout, sweep over k, k-fold, per shard, and
 labelling unlabelled specimens.
 
-All of them run the exact grid search of :mod:`tablelearn.operators.knn` as Spark joins and
+All of them run the exact search of :mod:`tablelearn.operators.knn` as Spark joins and
 vote with aggregates; no model or data set is copied into a single process.
 """
 

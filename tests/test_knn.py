@@ -1,6 +1,6 @@
-"""Exact grid k-NN against brute force on built rows, including the hard cases: one coordinate
+"""Exact k-NN against brute force on built rows, including the hard cases: one coordinate
 shared by a third of the rows, distance ties broken by id, far outliers, fewer rows than k,
-equal-key and different-key restrictions, and more dimensions than grid axes."""
+equal-key and different-key restrictions, and more dimensions than sort axes."""
 
 import random
 
@@ -55,7 +55,7 @@ def _data(seed, n_train, n_query, dims, hot_share=0.0, scale=1.0):
         x = list(hot) if rng.random() < hot_share else point()
         train.append((1000 + i, x, float(rng.randint(0, 2)), rng.randint(0, 2), rng.randint(0, 4)))
     queries = [(i, point(), rng.randint(0, 2), rng.randint(0, 4)) for i in range(n_query)]
-    # Far outliers reach the ball round.
+    # Far from all training rows.
     queries.append((n_query, [25.0] * dims, 0, 0))
     queries.append((n_query + 1, [-40.0] + [0.0] * (dims - 1), 1, 1))
     return queries, train
@@ -87,12 +87,30 @@ def test_fewer_training_rows_than_k(spark):
     assert all(len(v) == 3 for v in got.values())
 
 
-def test_more_dimensions_than_grid_axes(spark):
+def test_more_dimensions_than_sort_axes(spark):
     queries, train = _data(5, 400, 80, 6)
     got, _ = _run(spark, queries, train, 5, 6)
     assert got == _brute(queries, train, 5)
 
 
+@pytest.mark.parametrize("restriction", [{}, {"same": ["s"]}, {"differ": "d"}])
+def test_far_outliers_on_both_sides(spark, restriction):
+    queries, train = _data(7, 3000, 200, 4, hot_share=0.1)
+    queries += [(900, [1e6, 0.0, 0.0, 0.0], 0, 0), (901, [-1e6] * 4, 1, 1)]
+    train += [(9000, [0.0, 1e6, 0.0, 0.0], 1.0, 0, 0), (9001, [1e5] * 4, 2.0, 1, 2)]
+    got, _ = _run(spark, queries, train, 5, 4, **restriction)
+    assert got == _brute(queries, train, 5, *[True if name in restriction else None
+                                              for name in ("same", "differ")])
+
+
+def test_repeated_query_coordinates_and_no_training_rows(spark):
+    queries, train = _data(8, 300, 5, 4)
+    queries = [(i, queries[i % 3][1], 0, 0) for i in range(60)]
+    got, _ = _run(spark, queries, train, 5, 4)
+    assert got == _brute(queries, train, 5)
+    assert _run(spark, queries, [], 5, 4)[0] == {}
+
+
 def test_vote_ties_go_to_smaller_label(spark):
     rows = [(1, 10, 2.0, 1.0, 1), (1, 11, 1.0, 2.0, 2), (1, 12, 2.0, 3.0, 3),
             (1, 13, 1.0, 4.0, 4), (2, 20, 0.0, 1.0, 1)]
