@@ -6,7 +6,7 @@ Subpackages:
   tables, plus table writers.
 * ``functions`` - column expressions: text cleaning and tokenising, vector columns, dates and
   seeded hashing.
-* ``operators`` - reusable DataFrame operators: feed-repeat removal, bounded broadcasts,
+* ``operators`` - reusable DataFrame operators: feed-repeat removal,
   distributed ranking and contiguous blocks, exact k-nearest-neighbour search and metrics.
 * ``plans``     - the jobs themselves, each a function of ``(spark, root)`` returning a DataFrame.
 * ``streaming`` - Structured Streaming versions of the article jobs.

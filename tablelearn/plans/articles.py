@@ -20,10 +20,9 @@ from pyspark.sql import functions as F
 
 from tablelearn.functions.dates import format_utc_date
 from tablelearn.functions.text import (
-    PARSE_ERROR_TITLE, is_kept_word, is_valid_revision, kept_words,
+    PARSE_ERROR_TITLE, is_kept_word, is_valid_revision,
     lower_text, raw_tokens, unicode_tokens,
 )
-from tablelearn.operators.bounded import collect_if_small
 from tablelearn.operators.dedupe import drop_copies
 from tablelearn.session import fresh_path
 from tablelearn.sources.tables import read_revisions, read_stop_words, write_table
@@ -43,10 +42,6 @@ def valid_texts(revisions: DataFrame, *extra: str) -> DataFrame:
     return drop_copies(revisions.where(is_valid_revision()), "rev_id", *extra, "text")
 
 
-def _stop_list(stop_words: DataFrame) -> list[str] | None:
-    return collect_if_small(stop_words, "word")
-
-
 def kept_token_rows(texts: DataFrame, stop_words: DataFrame) -> DataFrame:
     """One row ``(rev_id, word)`` per kept token occurrence of ``texts(rev_id, text)``."""
     tokens = texts.select("rev_id", F.explode(raw_tokens(lower_text("text"))).alias("word"))
@@ -54,28 +49,18 @@ def kept_token_rows(texts: DataFrame, stop_words: DataFrame) -> DataFrame:
         .select("rev_id", "word")
 
 
-def kept_word_lists(texts: DataFrame, stop_words: DataFrame,
-                    with_token_count: bool = False) -> DataFrame:
-    """``(rev_id, words)``: each text's kept tokens in order with repeats; never null.
-
-    With ``with_token_count`` the raw token count comes along as ``n_tokens``.
-    """
-    tokenized = texts.select("rev_id", raw_tokens(lower_text("text")).alias("tokens"))
-    counted = [F.size("tokens").alias("n_tokens")] if with_token_count else []
-    stop = _stop_list(stop_words)
-    if stop is not None:
-        return tokenized.select("rev_id", kept_words("tokens", stop).alias("words"), *counted)
-    # A stop-word table too large to ship to every task: remove it with a join, then rebuild the
-    # per-revision lists (each bounded by one text) in token order.
-    exploded = (tokenized.select("rev_id", F.posexplode("tokens").alias("pos", "word"))
-                .where(is_kept_word("word"))
-                .join(stop_word_set(stop_words), "word", "left_anti"))
-    lists = exploded.groupBy("rev_id").agg(
-        F.sort_array(F.collect_list(F.struct("pos", "word"))).alias("pairs"))
-    return (tokenized.select("rev_id", *counted).join(lists, "rev_id", "left")
-            .select("rev_id", F.coalesce(F.transform("pairs", lambda p: p["word"]),
-                                         F.array().cast("array<string>")).alias("words"),
-                    *(["n_tokens"] if with_token_count else [])))
+def kept_word_lists(texts: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """``(rev_id, words, n_tokens)``: each text's kept tokens in order with repeats, never null,
+    and the number of all its tokens."""
+    tokens = texts.select("rev_id", F.posexplode_outer(raw_tokens(lower_text("text")))
+                          .alias("pos", "word"))
+    marked = tokens.join(stop_word_set(stop_words).withColumn("is_stop", F.lit(True)), "word",
+                         "left")
+    kept = is_kept_word("word") & F.col("is_stop").isNull()
+    # Tokens that go are null here, and the list leaves nulls out; each list is bounded by one text.
+    pairs = F.collect_list(F.when(kept, F.struct("pos", "word")))
+    return marked.groupBy("rev_id").agg(F.array_sort(pairs)["word"].alias("words"),
+                                        F.count("word").cast("int").alias("n_tokens"))
 
 
 def count_words(token_rows: DataFrame) -> DataFrame:
@@ -318,7 +303,7 @@ def filter_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Each revision with text: its kept tokens and how many tokens the filter removed."""
     texts = drop_copies(read_revisions(spark, root).where(F.col("text").isNotNull()),
                         "rev_id", "text")
-    lists = kept_word_lists(texts, read_stop_words(spark, root), with_token_count=True)
+    lists = kept_word_lists(texts, read_stop_words(spark, root))
     return lists.select("rev_id", F.col("words").alias("kept"),
                         (F.col("n_tokens") - F.size("words")).cast("int").alias("removed"))
 

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from tablelearn.functions.hashing import uniform
 from tablelearn.functions.vectors import from_ml_vector, head_slots, to_ml_vector
 from tablelearn.operators import metrics
+from tablelearn.operators.knn import nearest_neighbours
 from tablelearn.operators.tree_rules import leaf_expression, parse_tree, rule_text
 from tablelearn.plans.features import (
     bucketizer, bucket_assembler, is_tree_test, label_indexer, one_hot_assembler,
@@ -58,9 +59,6 @@ FOREST_CV_FOLDS = 2
 CV_FOLD_SEED = 2
 CV_PARALLELISM = 4
 
-# Bound on centres collected to the driver for assignment expressions.
-MAX_CENTRES = 10_000
-
 # ---------------------------------------------------------------------------------------------
 # k-means
 # ---------------------------------------------------------------------------------------------
@@ -136,18 +134,13 @@ def kmeans_convergence(spark: SparkSession, root: str) -> DataFrame:
 def kmeans_assign(spark: SparkSession, root: str) -> DataFrame:
     """Each point's nearest class mean (slots 0 and 1) and its distance to it."""
     points = load_points(spark, root)
-    means = (points.groupBy("label").agg(F.avg(F.get("features", 0)).alias("cx"),
-                                         F.avg(F.get("features", 1)).alias("cy"))
-             .limit(MAX_CENTRES + 1).collect())
-    if len(means) > MAX_CENTRES:
-        raise ValueError("too many classes to use as centres")
-    centres = [(int(r["label"]), float(r["cx"]), float(r["cy"])) for r in means]
-    if not centres:
-        return spark.createDataFrame([], "specimen_id bigint, cluster int, distance double")
-    nearest = _nearest(centres, F.get("features", 0), F.get("features", 1))
-    return points.select("specimen_id", nearest.alias("n")).select(
-        "specimen_id", F.col("n.cluster").cast("int").alias("cluster"),
-        F.sqrt("n.d2").alias("distance"))
+    means = points.groupBy("label").agg(
+        F.array(F.avg(F.get("features", 0)), F.avg(F.get("features", 1))).alias("features"))
+    # A join, so that the number of classes doesn't matter; ties go to the smaller class.
+    nearest = nearest_neighbours(points.withColumn("features", head_slots("features", 2)), means,
+                                 1, 2, train_id="label")
+    return nearest.select(F.col("qid").alias("specimen_id"), F.col("tid").cast("int")
+                          .alias("cluster"), F.sqrt("d2").alias("distance"))
 
 
 # ---------------------------------------------------------------------------------------------

@@ -32,13 +32,13 @@ from tablelearn.sources.tables import REVISIONS_SCHEMA
 REPEAT_WATERMARK = "1 day"
 
 
-def revision_stream(spark: SparkSession, landing: str,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landing folder as a stream of revisions, feed repeats removed."""
-    reader = spark.readStream.schema(REVISIONS_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(landing)
+def revision_stream(spark: SparkSession, landing: str) -> DataFrame:
+    """The landing folder as a stream of revisions, feed repeats removed.
+
+    All files that have landed are read together: their arrival times may overlap by any length,
+    and reading them one after another would drop the older rows of a later file as too late.
+    """
+    stream = spark.readStream.schema(REVISIONS_SCHEMA).parquet(landing)
     return (stream.withWatermark("ingested_at", REPEAT_WATERMARK)
             .dropDuplicates(["rev_id", "ingested_at"]))
 
@@ -98,10 +98,9 @@ def compact_changelog(spark: SparkSession, changelog: str, keys: list[str], outp
 def start_word_counts(spark: SparkSession, landing: str, stop_words: DataFrame, output: str,
                       checkpoint: str, available_now: bool = True,
                       interval: str | None = None,
-                      max_files_per_trigger: int | None = None,
                       state_partitions: int | None = None) -> StreamingQuery:
     """Maintain word counts of the valid revisions; changed counts go to ``output``."""
-    revisions = revision_stream(spark, landing, max_files_per_trigger)
+    revisions = revision_stream(spark, landing)
     valid = revisions.where(is_valid_revision()).select("rev_id", "text")
     counts = count_words(kept_token_rows(valid, stop_words))
     writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
@@ -117,10 +116,9 @@ def read_word_counts(spark: SparkSession, output: str) -> DataFrame:
 
 def start_clean_articles(spark: SparkSession, landing: str, output: str, checkpoint: str,
                          available_now: bool = True, interval: str | None = None,
-                         max_files_per_trigger: int | None = None,
                          state_partitions: int | None = None) -> StreamingQuery:
     """Append cleaned valid revisions to the Parquet table at ``output`` (exactly once)."""
-    revisions = revision_stream(spark, landing, max_files_per_trigger)
+    revisions = revision_stream(spark, landing)
     cleaned = formatted_articles(revisions.where(is_valid_revision()))
     writer = (cleaned.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", output))
@@ -148,10 +146,9 @@ def daily_audit(flags: DataFrame) -> DataFrame:
 
 def start_dump_audit(spark: SparkSession, landing: str, output: str, checkpoint: str,
                      available_now: bool = True, interval: str | None = None,
-                     max_files_per_trigger: int | None = None,
                      state_partitions: int | None = None) -> StreamingQuery:
     """Running per-day audit of the feed; late revisions update the day they belong to."""
-    audit = daily_audit(audit_flags(revision_stream(spark, landing, max_files_per_trigger)))
+    audit = daily_audit(audit_flags(revision_stream(spark, landing)))
     writer = (audit.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(_changelog_writer(output)))
     return _start(spark, _trigger(writer, available_now, interval), state_partitions)

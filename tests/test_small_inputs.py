@@ -21,11 +21,13 @@ def test_lower_casing_ignores_the_java_locale(spark):
         locale.setDefault(before)
 
 
-def test_word_lists_do_not_depend_on_the_stop_word_limit(spark, odd, monkeypatch):
-    want = articles.article_words_df(spark, odd).collect()
-    monkeypatch.setattr(articles, "_stop_list", lambda stop_words: None)
-    got = articles.article_words_df(spark, odd).collect()
-    assert sorted(got) == sorted(want)
+def test_word_lists_keep_order_and_texts_without_words(spark):
+    texts = spark.createDataFrame([(1, "The cat, the dog: cat 7up"), (2, "the"), (3, "")],
+                                  "rev_id long, text string")
+    stops = spark.createDataFrame([("the",), ("the",), ("",)], "word string")
+    got = {r.rev_id: (r.words, r.n_tokens)
+           for r in articles.kept_word_lists(texts, stops).collect()}
+    assert got == {1: (["cat", "dog", "cat"], 6), 2: ([], 1), 3: ([], 0)}
 
 
 @pytest.fixture

@@ -62,6 +62,15 @@ def article_word_counts_df_from(revisions, stops):
     return count_words(kept_token_rows(valid_texts(revisions), stops))
 
 
+def test_overlapping_files_of_one_landing_lose_no_row(spark):
+    work = tempfile.mkdtemp(prefix="overlap-")
+    rows = [r for r in _rows() if r[0] in (1, 2, 6)]
+    for name, part in (("a", [rows[0], rows[-1]]), ("b", rows[1:3])):
+        spark.createDataFrame(part, REVISIONS_SCHEMA).coalesce(1).write.parquet(
+            f"{work}/landing/{name}")
+    streaming.start_clean_articles(spark, f"{work}/landing/*", f"{work}/out",
+                                   f"{work}/state").awaitTermination()
+    assert sorted(r.rev_id for r in spark.read.parquet(f"{work}/out").collect()) == [1, 2, 6]
 
 
 def test_compacted_changelog_reads_the_same(spark):
