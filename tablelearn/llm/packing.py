@@ -50,7 +50,7 @@ class WordEncoder:
         # tokenizer with its Unicode normalisation.
         probe = self._tokenizer.model.tokenize("words")
         self._lowers = [token.id for token in probe] == self._ids([b"WORDS"])[0]
-        self._words = WordTable(self._describe, limit=400_000)
+        self._words = WordTable(self._describe, limit=200_000)
 
     def _ids(self, words: list[bytes]) -> list[list[int]]:
         texts = [word.decode("utf-8", "surrogatepass") for word in words]
