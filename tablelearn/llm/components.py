@@ -12,9 +12,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``id`` and ``component`` (the smallest id reachable) of every node of ``links``.
 
     ``links`` has the columns ``a`` and ``b``, in either direction. In each pass every node joins
-    its smallest neighbour, then the joined nodes become one; at least half of the nodes that still
-    have links vanish each time, so the passes grow with the logarithm of the graph's size. The
-    graph itself never leaves the executors.
+    its smallest neighbour, and all nodes joined this way, however long their chain, become one; at
+    least half of the nodes that still have links vanish each time, so the passes grow with the
+    logarithm of the graph's size. The graph itself never leaves the executors.
     """
     links = stored(links.where("a <> b").distinct(), "links")
     members = links.select(F.explode(F.array("a", "b")).alias("id")).distinct() \
@@ -23,10 +23,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = links.union(links.select("b", "a"))
         parents = both.groupBy(F.col("a").alias("component")).agg(F.min("b").alias("parent")) \
             .withColumn("parent", F.least("component", "parent"))
-        above = parents.select(F.col("component").alias("parent"),
-                               F.col("parent").alias("grandparent"))
-        parents = stored(parents.join(above, "parent").select(
-            "component", F.col("grandparent").alias("parent")), "parents")
+        moved = True
+        while moved:  # each time twice as far up
+            above = parents.select(F.col("component").alias("parent"),
+                                   F.col("parent").alias("grandparent"))
+            parents = stored(parents.join(above, "parent").select(
+                "component", F.col("grandparent").alias("parent"),
+                (F.col("grandparent") != F.col("parent")).alias("moved")), "parents")
+            moved = not parents.where("moved").isEmpty()
         members = stored(members.join(parents, "component", "left").select(
             "id", F.coalesce("parent", "component").alias("component")), "members")
         ends = [parents.select(F.col("component").alias(end), F.col("parent").alias(f"{end}_parent"))

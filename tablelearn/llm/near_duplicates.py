@@ -3,10 +3,12 @@
 One hash per shingle fills all bins of a document's signature (one-permutation hashing); an empty
 bin borrows from a bin chosen at random among the filled ones (optimal densification). Documents
 that agree on a band of bins share a bucket. Documents with equal shingle sets are one class from
-the start, and a bucket compares its classes only with two centres: the class that shares the most
-buckets with others, usually the original of a family of edited copies, and the one with the
-smallest id. The pairs thus grow with the members of a bucket, not with their square. A pair links
-only if the full shingle sets confirm it.
+the start, and a bucket first compares its classes only with two centres: the class that shares the
+most buckets with others, usually the original of a family of edited copies, and the one with the
+smallest id. That joins most families, with pairs that grow with the members of a bucket, not with
+their square. Buckets whose classes still lie in different components, such as those of a long chain
+of versions, go on with more centres each round, until no pair between two components is left
+untested. A pair links only if the full shingle sets confirm it.
 """
 
 from __future__ import annotations
@@ -85,8 +87,9 @@ def _confirm(percent: int):
     return confirmed
 
 
-def _candidates(classes: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of class ids: each member of a bucket with the bucket's centres."""
+def _first_pairs(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs ``a`` < ``b`` of class ids, each member of a bucket with the bucket's two centres, and
+    ``class_id`` and ``bucket`` of all members but the centres."""
     rows = classes.select("class_id", F.explode("bands").alias("bucket"))
     sizes = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     own = Window.partitionBy("class_id")  # at most one row per band
@@ -96,13 +99,67 @@ def _candidates(classes: DataFrame) -> DataFrame:
     centres = rows.groupBy("bucket").agg(
         F.max_by("class_id", F.struct("company", -F.col("class_id"))).alias("hub"),
         F.min("class_id").alias("first"))
-    return (rows.join(centres, "bucket")
-            .select("class_id", F.explode(F.array("hub", "first")).alias("centre"))
-            .where("class_id <> centre")
+    members = rows.join(centres, "bucket")
+    pairs = (members.select("class_id", F.explode(F.array("hub", "first")).alias("centre"))
+             .where("class_id <> centre")
+             .select(F.least("class_id", "centre").alias("a"),
+                     F.greatest("class_id", "centre").alias("b")).distinct())
+    return pairs, members.where("class_id NOT IN (hub, first)").select("class_id", "bucket")
+
+
+def _divided(members: DataFrame, components: DataFrame, centres: int) -> DataFrame:
+    """The members of buckets with more than one component, and whether each is a centre now.
+
+    Every pair between two components has a member outside the bucket's largest one, so centres
+    come from there: about ``centres`` of them, and all if there are no more.
+    """
+    members = members.select("class_id", "bucket").join(components, "class_id")
+    buckets = (members.groupBy("bucket", "component").agg(F.count("*").alias("size"))
+               .groupBy("bucket").agg(
+                   F.max_by("component", F.struct("size", "component")).alias("largest"),
+                   (F.sum("size") - F.max("size")).alias("others")).where("others > 0"))
+    drawn = F.pmod(F.xxhash64("class_id", "bucket", F.lit(centres)), F.col("others")) < centres
+    return members.join(buckets, "bucket").select(
+        "class_id", "bucket", "component",
+        ((F.col("component") != F.col("largest")) & drawn).alias("is_centre"))
+
+
+def _further_pairs(members: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b`` of each centre with the members of its bucket in other components."""
+    centres = members.where("is_centre").select(
+        "bucket", F.col("class_id").alias("centre"), F.col("component").alias("centre_component"))
+    return (members.join(centres, "bucket").where("component <> centre_component")
             .select(F.least("class_id", "centre").alias("a"),
                     F.greatest("class_id", "centre").alias("b")).distinct())
 
 
+def _components(classes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """``class_id`` and ``component`` of all classes; ``texts`` has a text for each class id."""
+    sides = [texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"{side}_text"))
+             for side in ("a", "b")]
+    components = classes.select("class_id", F.col("class_id").alias("component"))
+    pairs, members = _first_pairs(classes)
+    tested = pairs = stored(pairs, "pairs")
+    centres = 2
+    while True:
+        links = (pairs.join(sides[0], "a").join(sides[1], "b")
+                 .where(_confirm(percent)("a_text", "b_text")).select("a", "b"))
+        for side in ("a", "b"):
+            links = links.join(components.withColumnRenamed("class_id", side), side) \
+                .drop(side).withColumnRenamed("component", side)
+        joined = connected_components(links).select(
+            F.col("id").alias("component"), F.col("component").alias("joined"))
+        components = stored(components.join(joined, "component", "left").select(
+            "class_id", F.coalesce("joined", "component").alias("component")), "components")
+        centres *= 4
+        members = stored(_divided(members, components, centres), "divided")
+        if members.isEmpty():
+            return components
+        pairs = stored(_further_pairs(members).join(tested, ["a", "b"], "left_anti"), "pairs")
+        tested = tested.union(pairs)
+        members = members.where("NOT is_centre")
+
+
 def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``documents``.
 
@@ -117,15 +174,8 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     classes = (sketches.where("doc_id IS NOT NULL AND digest IS NOT NULL").groupBy("digest")
                .agg(F.min("doc_id").alias("class_id"), F.first("bands").alias("bands")))
     classes = stored(classes, "classes")
-
-    pairs = stored(_candidates(classes), "pairs")
-    sides = [texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"{side}_text"))
-             for side in ("a", "b")]
-    links = (pairs.join(sides[0], "a").join(sides[1], "b")
-             .where(_confirm(percent)("a_text", "b_text")).select("a", "b"))
-    components = connected_components(links).withColumnRenamed("id", "class_id")
-    classes = classes.select("digest", "class_id").join(components, "class_id", "left") \
-        .select("digest", F.coalesce("component", "class_id").alias("component"))
+    classes = classes.select("digest", "class_id").join(
+        _components(classes, texts, percent), "class_id").select("digest", "component")
     return sketches.join(classes, "digest", "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))

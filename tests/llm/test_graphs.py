@@ -62,6 +62,20 @@ def test_near_duplicates_equal_brute_force(spark, documents, odd_rows):
     assert [r.component_id for r in got if r.doc_id is None] == [None]
 
 
+def test_chains_of_versions_stay_whole(documents):
+    """Each version is close only to its neighbours, so no centre of a bucket links them all."""
+    rows = []
+    for chain in (1, 3, 4, 11):
+        rng = random.Random(chain)
+        own = [f"w{rng.randrange(10**6)}" for _ in range(60)]
+        for version in range(200):
+            rows.append((1000 * chain + version, " ".join(own)))
+            own[rng.randrange(60)] = f"w{rng.randrange(10**6)}"
+    got = near_duplicates(documents(rows), percent=80).collect()
+    assert {r.doc_id: r.component_id for r in got} == {
+        doc_id: doc_id // 1000 * 1000 for doc_id, _ in rows}
+
+
 def test_near_duplicates_of_empty_table(documents):
     assert near_duplicates(documents([])).collect() == []
 
