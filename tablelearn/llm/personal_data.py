@@ -4,8 +4,8 @@ Detected are e-mail addresses, payment card numbers, phone numbers, IPv4 address
 follow a form of address or start with a common given name. Each value is exchanged for a surrogate
 that only the key and the value decide, so the same person keeps the same surrogate in every
 document, whatever its formatting. A surrogate has the kind, layout and letter case of the original;
-given names keep gender and script, surnames script, card numbers their first digit and a valid
-check digit.
+given names keep gender and script, surnames script, card numbers their first digit (four digits if
+it is a 2, as few such ranges are cards) and a valid check digit.
 
 Surrogates are checked against each other and against all original values of the corpus. Values
 that clash draw again until all are distinct. Since clashes are rare, only those values are looked
@@ -58,7 +58,9 @@ _TITLES = "|".join(FEMALE_TITLES + MALE_TITLES + OTHER_TITLES)
 _CAPITALISED = r"\p{Lu}\p{Ll}{1,30}(?!\p{L})"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _HOST = r"[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
-CARD = r"(?<![\d+])[3-6]\d{3}(?:([ -]?)\d{4}\1\d{4}\1\d{1,7}|([ -]?)\d{6}\2\d{5})(?!\d)"
+_ISSUER = r"(?:[3-6]\d{3}|222[1-9]|22[3-9]\d|2[3-6]\d\d|27[01]\d|2720)"
+#: The layout of a card number; only a valid check digit makes it one.
+CARD = rf"(?<![\d+]){_ISSUER}(?:([ -]?)\d{{4}}\1\d{{4}}\1\d{{1,7}}|([ -]?)\d{{6}}\2\d{{5}})(?!\d)"
 IP_ADDRESS = rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\d|\.\d)"
 PHONE = (r"(?<![\w+(])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})|\(\d{2,4}\)"
          r"|\d{3}(?=[ .-]\d{3}[ .-]\d{4}))(?:[ .-]?\d{2,4}){2,4}(?!\d)")
@@ -94,7 +96,8 @@ def _names(script: str, gender: str) -> Column:
 
 def _kind(found: Column) -> Column:
     return (F.when(found.contains("@"), "email").when(found.rlike(rf"^{IP_ADDRESS}$"), "ip")
-            .when(found.rlike(rf"^(?:{CARD})$"), "card").when(found.rlike(r"\d"), "phone")
+            .when(found.rlike(rf"^(?:{CARD})$"), F.when(
+                F.call_function("luhn_check", _digits(found)), "card")).when(found.rlike(r"\d"), "phone")
             .otherwise("name"))
 
 
@@ -180,8 +183,9 @@ def surrogate_value(key: str, kind: Column, value: Column, draw: Column) -> Colu
             F.concat_ws(".", F.concat(private), F.array_join(F.slice(F.array(
                 *[(octet % 254 + 1).cast("string") for octet in octets[1:]]), F.lit(1),
                 4 - F.size(F.split(private, r"\."))), ".")))
-        body = F.concat(F.substring(value, 1, 1),
-                        F.substring(digits, F.lit(1), F.length(value) - 2))
+        issuer = F.when(value.startswith("2"), 4).otherwise(1)
+        body = F.concat(F.substring(value, F.lit(1), issuer),
+                        F.substring(digits, F.lit(1), F.length(value) - 1 - issuer))
         card = F.concat(body, F.filter(
             F.transform(F.sequence(F.lit(0), F.lit(9)), lambda digit: digit.cast("string")),
             lambda digit: F.call_function("luhn_check", F.concat(body, digit)))[0])

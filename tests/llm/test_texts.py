@@ -87,6 +87,14 @@ def test_surrogates_keep_people_apart_and_together(documents, odd_rows):
     assert (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
 
 
+def test_only_valid_card_numbers_are_replaced(documents):
+    # Both numbers are made up for this test.
+    text = "Order 4785380592391138 was paid with 2223 0000 4840 0011."
+    new = with_surrogates(documents([(1, text)]), "key").first().text
+    assert new.startswith("Order 4785380592391138 was paid with 2223 ")
+    assert "0000 4840 0011" not in new and len(new) == len(text)
+
+
 def test_clashing_surrogates_are_drawn_again(spark):
     from pyspark.sql import functions as F
 
