@@ -31,23 +31,27 @@ def repeated_runs(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
     """``doc_id``, ``first`` and ``last`` unit (from 0) of every run that is to go, and
     ``first_doc_id``, the earliest document with one of its units. Rows without an id take no
     part."""
-    plain = F.trim(F.regexp_replace(F.lower("content"), r"[^\p{L}\p{N}]+", " "))
+    def plain(content: Column, at: Column) -> Column:
+        return F.struct(at.alias("at"), F.trim(F.regexp_replace(
+            F.lower(content), r"[^\p{L}\p{N}]+", " ")).alias("plain"))
+
+    # Blank lines and lines of marks get no number, so they don't part the units around them.
+    worded = F.filter(F.transform(units(F.col("text")), plain), lambda own: own["plain"] != "")
     read = (documents.where("doc_id IS NOT NULL")
-            .select("doc_id", F.posexplode(units(F.col("text"))).alias("unit", "content"))
-            .select("doc_id", "unit", plain.alias("plain")).where("plain <> ''")
-            .select("doc_id", "unit", F.xxhash64("plain").alias("digest"),
-                    F.size(F.split("plain", " ")).alias("words")))
+            .select("doc_id", F.posexplode(worded).alias("unit", "own"))
+            .select("doc_id", "unit", "own.at", F.xxhash64("own.plain").alias("digest"),
+                    F.size(F.split("own.plain", " ")).alias("words")))
     read = stored(read, "units")
     # Copies meet as counts and minima of each task's units, never in one place.
     earliest = read.groupBy("digest").agg(
         F.min(F.struct("doc_id", "unit")).alias("earliest"),
         F.count("*").alias("copies")).where("copies > 1").drop("copies")
     repeats = read.join(earliest, "digest").where("struct(doc_id, unit) > earliest") \
-        .select("doc_id", "unit", "words", F.col("earliest.doc_id").alias("first_doc_id")) \
+        .select("doc_id", "unit", "at", "words", F.col("earliest.doc_id").alias("first_doc_id")) \
         .distinct()
     in_order = F.row_number().over(Window.partitionBy("doc_id").orderBy("unit"))
     return (repeats.withColumn("run", F.col("unit") - in_order).groupBy("doc_id", "run")
-            .agg(F.min("unit").alias("first"), F.max("unit").alias("last"),
+            .agg(F.min("at").alias("first"), F.max("at").alias("last"),
                  F.sum("words").alias("words"), F.min("first_doc_id").alias("first_doc_id"))
             .where(F.col("words") >= min_words).drop("run", "words"))
 

@@ -132,6 +132,13 @@ def test_repeated_passages_are_cut_once(documents, odd_rows):
         assert texts.get(doc_id) == text
 
 
+def test_blank_lines_do_not_part_a_repeated_passage(documents):
+    passage = "\n\n* * *\n".join(" ".join(words(k, 9)) for k in range(5))
+    rows = [(1, f"First start.\n{passage}\nOne end."), (2, f"Second start.\n{passage}\nOther end.")]
+    got = {r.doc_id: r.text for r in without_repeats(documents(rows)).collect()}
+    assert got == {1: rows[0][1], 2: "Second start.\nOther end."}
+
+
 def test_packing_round_trip(documents, odd_rows):
     rng = random.Random(4)
     rows = [(k, text) for k, text in odd_rows if k not in (None, 5)]
