@@ -15,6 +15,9 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablelearn.session import fresh_path
+from tablelearn.sources.tables import write_table
+
 # Smallest number of range buckets; larger clusters get more (see :func:`bucket_count`).
 DEFAULT_BUCKETS = 256
 
@@ -96,6 +99,30 @@ def rank_by_key(df: DataFrame, key_col: str, rank_col: str = "rank",
     return ranked.drop("_bucket")
 
 
+def rank_by_order(df: DataFrame, *order_cols: str, rank_col: str = "rank",
+                  partition_cols: Sequence[str] = ()) -> DataFrame:
+    """0-based rank of every row by ``order_cols`` of any type, strings included; separately per
+    combination of ``partition_cols`` when given, of which there may be as many as rows.
+
+    Sorted ranges are written once, each is ranked on its own, and a group that spans several
+    ranges continues where the one before ended, so no group has to fit into one task. Rows that
+    are equal in all these columns get different ranks in any order.
+    """
+    keys = list(partition_cols)
+    ranges = df.repartitionByRange(*keys, *order_cols).withColumn("_range", F.spark_partition_id())
+    ranges = write_table(ranges, fresh_path(df.sparkSession, "ranges"))
+    sizes = ranges.groupBy(*keys, "_range").agg(F.count(F.lit(1)).alias("_rows"))
+    # One row per range, or per key and range that holds some of its rows.
+    earlier = Window.partitionBy(*keys or [F.lit(0)]).orderBy("_range") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*keys, "_range", F.coalesce(F.sum("_rows").over(earlier), F.lit(0))
+                           .alias("_offset"))
+    within = F.row_number().over(Window.partitionBy(*keys, "_range").orderBy(*order_cols))
+    return (ranges.withColumn("_within", within).join(offsets, [*keys, "_range"])
+            .withColumn(rank_col, F.col("_offset") + F.col("_within") - F.lit(1))
+            .drop("_range", "_within", "_offset"))
+
+
 def block_of(rank: Column, n: Column, blocks: int) -> Column:
     """Block number (0 to ``blocks``-1) of a 0-based rank when ``n`` ordered rows are cut into
     ``blocks`` consecutive blocks, the first ``n mod blocks`` of them one row longer."""

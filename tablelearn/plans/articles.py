@@ -8,9 +8,8 @@ Data flow of the word count, the central job::
       -> lower, split, explode, token filter    one whole-stage-codegen span
       -> partial count per word -> shuffle on word -> final count
 
-Stop words are removed with an anti-join, for which Spark sends a small table to every task. Only
-the jobs that keep each text's words as a list put them into the token filter itself, after a size
-check, since a join would take every list apart.
+A stop-word file of ordinary length becomes part of the token filter itself, so no token is joined and
+no list of words is taken apart; one with more than ``LISTED_STOP_WORDS`` lines is removed by joins.
 """
 
 from __future__ import annotations
@@ -20,13 +19,16 @@ from pyspark.sql import functions as F
 
 from tablelearn.functions.dates import format_utc_date
 from tablelearn.functions.text import (
-    PARSE_ERROR_TITLE, is_kept_word, is_valid_revision,
+    PARSE_ERROR_TITLE, is_kept_word, is_valid_revision, kept_words,
     lower_text, raw_tokens, unicode_tokens,
 )
 from tablelearn.operators.dedupe import drop_copies
 from tablelearn.session import fresh_path
 from tablelearn.sources.tables import read_revisions, read_stop_words, write_table
 
+# Up to so many distinct stop words are compared inside the token filter.
+LISTED_STOP_WORDS = 10_000
+
 # ---------------------------------------------------------------------------------------------
 # Building blocks over DataFrames
 # ---------------------------------------------------------------------------------------------
@@ -37,21 +39,39 @@ def stop_word_set(stop_words: DataFrame) -> DataFrame:
     return stop_words.select("word").distinct()
 
 
+def listed_stop_words(stop_words: DataFrame, limit: int = LISTED_STOP_WORDS) -> list[str] | None:
+    """The distinct stop words in order, or None if there are more than ``limit``."""
+    rows = stop_word_set(stop_words).limit(limit + 1).collect()
+    return None if len(rows) > limit else sorted(row.word for row in rows if row.word is not None)
+
+
 def valid_texts(revisions: DataFrame, *extra: str) -> DataFrame:
     """One row per valid revision: ``rev_id``, any ``extra`` columns and ``text``."""
     return drop_copies(revisions.where(is_valid_revision()), "rev_id", *extra, "text")
 
 
-def kept_token_rows(texts: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """One row ``(rev_id, word)`` per kept token occurrence of ``texts(rev_id, text)``."""
-    tokens = texts.select("rev_id", F.explode(raw_tokens(lower_text("text"))).alias("word"))
+def kept_token_rows(texts: DataFrame, stop_words: DataFrame, *keys: str,
+                    listed: int = LISTED_STOP_WORDS) -> DataFrame:
+    """One row of ``keys`` (``rev_id`` by default) and ``word`` per kept token occurrence."""
+    keys = keys or ("rev_id",)
+    tokens = texts.select(*keys, F.explode(raw_tokens(lower_text("text"))).alias("word"))
+    stops = listed_stop_words(stop_words, listed)
+    if stops is not None:
+        return tokens.where(is_kept_word("word", stops))
     return tokens.where(is_kept_word("word")).join(stop_word_set(stop_words), "word", "left_anti") \
-        .select("rev_id", "word")
+        .select(*keys, "word")
 
 
-def kept_word_lists(texts: DataFrame, stop_words: DataFrame) -> DataFrame:
+def kept_word_lists(texts: DataFrame, stop_words: DataFrame,
+                    listed: int = LISTED_STOP_WORDS) -> DataFrame:
     """``(rev_id, words, n_tokens)``: each text's kept tokens in order with repeats, never null,
     and the number of all its tokens."""
+    stops = listed_stop_words(stop_words, listed)
+    if stops is not None:
+        tokens = F.coalesce(raw_tokens(lower_text("text")), F.array().cast("array<string>"))
+        return texts.select("rev_id", tokens.alias("tokens")).select(
+            "rev_id", kept_words("tokens", stops).alias("words"),
+            F.size("tokens").cast("int").alias("n_tokens"))
     tokens = texts.select("rev_id", F.posexplode_outer(raw_tokens(lower_text("text")))
                           .alias("pos", "word"))
     marked = tokens.join(stop_word_set(stop_words).withColumn("is_stop", F.lit(True)), "word",

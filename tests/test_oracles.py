@@ -4,8 +4,9 @@ on the sf0.01 tables and on the small tables with nulls, repeats and odd values.
 import pytest
 
 from tablelearn.plans import (
-    articles, articles_sql, features, features_sql, neighbors, neighbors_sql, points,
-    points_sql, records, records_sql, sampling, sampling_sql, scoring, scoring_sql,
+    articles, articles_sql, features, features_sql, neighbors, neighbors_sql, pages,
+    pages_sql, points, points_sql, records, records_sql, sampling,
+    sampling_sql, scoring, scoring_sql, vocabulary, vocabulary_sql,
 )
 from tests.oracle import assert_same, data_dir
 
@@ -30,6 +31,10 @@ CASES = [
     (articles.stop_word_hits, articles_sql.STOP_WORD_HITS_SQL),
     (articles.unicode_word_counts, articles_sql.UNICODE_WORD_COUNTS_SQL),
     (articles.head_articles, articles_sql.HEAD_ARTICLES_SQL),
+    (pages.latest_articles, pages_sql.LATEST_ARTICLES_SQL),
+    (pages.page_keywords, pages_sql.PAGE_KEYWORDS_SQL),
+    (pages.edit_count_reconciliation, pages_sql.EDIT_COUNT_RECONCILIATION_SQL),
+    (vocabulary.article_term_vectors, vocabulary_sql.TERM_VECTORS_SQL),
     (records.edit_stats_typed, records_sql.EDIT_STATS_TYPED_SQL),
     (records.people_older_than_30, records_sql.PEOPLE_OLDER_THAN_30_SQL),
     (records.people_names_in_usa, records_sql.PEOPLE_NAMES_IN_USA_SQL),

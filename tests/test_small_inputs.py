@@ -25,9 +25,12 @@ def test_word_lists_keep_order_and_texts_without_words(spark):
     texts = spark.createDataFrame([(1, "The cat, the dog: cat 7up"), (2, "the"), (3, "")],
                                   "rev_id long, text string")
     stops = spark.createDataFrame([("the",), ("the",), ("",)], "word string")
-    got = {r.rev_id: (r.words, r.n_tokens)
-           for r in articles.kept_word_lists(texts, stops).collect()}
-    assert got == {1: (["cat", "dog", "cat"], 6), 2: ([], 1), 3: ([], 0)}
+    for listed in (10, 0):  # within the token filter, and by a join
+        got = {r.rev_id: (r.words, r.n_tokens)
+               for r in articles.kept_word_lists(texts, stops, listed).collect()}
+        assert got == {1: (["cat", "dog", "cat"], 6), 2: ([], 1), 3: ([], 0)}
+        rows = articles.kept_token_rows(texts, stops, "rev_id", listed=listed)
+        assert sorted(tuple(r) for r in rows.collect()) == [(1, "cat"), (1, "cat"), (1, "dog")]
 
 
 @pytest.fixture
