@@ -9,6 +9,7 @@ their own training input for the iterations.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier, LogisticRegression, RandomForestClassifier,
 )
@@ -29,7 +30,7 @@ from tablelearn.plans.features import (
     bucketizer, bucket_assembler, is_tree_test, label_indexer, one_hot_assembler,
     one_hot_encoder, polynomial_expansion, with_slot_inputs,
 )
-from tablelearn.plans.points import SLOT_NAMES, load_points
+from tablelearn.plans.points import SLOT_NAMES, dense_slots, load_points
 from tablelearn.plans.sampling import LOGISTIC_SPLIT_SEED, LOGISTIC_TEST_SHARE
 from tablelearn.session import fresh_path, sized_caches
 from tablelearn.sources.tables import write_table
@@ -236,6 +237,25 @@ def logreg_comparison(spark: SparkSession, root: str) -> DataFrame:
     return write_table(table, fresh_path(spark, "logreg_comparison"))
 
 
+def logreg_score_auc(spark: SparkSession, root: str) -> DataFrame:
+    """Exact AUC of both logistic models on the test rows, ranked by raw score (the logit) and by
+    probability; they differ only where different raw scores round to one probability."""
+    points = load_points(spark, root)
+    rows = []
+    for name in ("bucketed", "one_hot"):
+        model, encoded, _ = fit_logistic(points, name)
+        scored = model.transform(encoded.where(F.col("is_test"))).select(
+            (F.col("label") == F.lit(1.0)).alias("is_positive"),
+            F.get(from_ml_vector("rawPrediction"), 1).alias("raw"),
+            F.get(from_ml_vector("probability"), 1).alias("probability"))
+        scored = write_table(scored, fresh_path(spark, "logistic_scores"))
+        raw, probability = (metrics.roc_auc(scored, score).first()
+                            for score in ("raw", "probability"))
+        rows.append((name, raw["positives"], raw["negatives"], raw["auc"], probability["auc"]))
+    return spark.createDataFrame(rows, "model string, positives bigint, negatives bigint, "
+                                       "auc_raw double, auc_probability double")
+
+
 # ---------------------------------------------------------------------------------------------
 # Decision tree and random forest
 # ---------------------------------------------------------------------------------------------
@@ -291,6 +311,21 @@ def decision_tree(spark: SparkSession, root: str) -> DataFrame:
     return predicted_labels(indexer, model, rows.where(F.col("is_test")))
 
 
+def save_tree(points: DataFrame, path: str) -> None:
+    """Fit the depth-5 tree and save it at ``path`` as a pipeline from ``features_vec`` to the
+    1-based ``predicted_label``."""
+    indexer, model, _ = fit_tree(points)
+    PipelineModel(stages=[model, _label_back(indexer)]).save(path)
+
+
+def tree_predictions(model: PipelineModel, specimens: DataFrame) -> DataFrame:
+    """``specimen_id`` and ``prediction`` of every row with features, by a loaded tree."""
+    dense = specimens.where(F.col("features").isNotNull()).select(
+        "specimen_id", to_ml_vector(dense_slots("features")).alias("features_vec"))
+    return model.transform(dense).select(
+        "specimen_id", F.col("predicted_label").cast("double").alias("prediction"))
+
+
 def forest_rows(points: DataFrame):
     indexer, rows = _indexed(tree_points(points))
     return indexer, polynomial_expansion("features_vec", "poly_vec").transform(rows)

@@ -8,7 +8,7 @@ per row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.functions.vectors import dot, element, head_slots, norm, sparse_to_dense
@@ -30,12 +30,18 @@ SPARSE_ELEMENT_GETTER_SQL = (
     "ELSE coalesce(get(v.values, array_position(v.indices, i)::INT - 1), 0.0) END")
 
 
+def dense_slots(features: Column | str) -> Column:
+    """The four slots of a sparse vector. A missing vector gives zeros: jobs leave such rows out, but
+    Spark may apply a later filter on a model's output to them first, and models can't read nulls."""
+    return F.coalesce(sparse_to_dense(features), F.array_repeat(F.lit(0.0), len(SLOT_NAMES)))
+
+
 def points_from(specimens: DataFrame) -> DataFrame:
     """``(specimen_id, label, features)``: labelled specimens once each, label shifted to 0."""
     labelled = specimens.where(F.col("features").isNotNull() & F.col("label").isNotNull())
     unique = drop_copies(labelled, "specimen_id", "features", "label")
     return unique.select("specimen_id", (F.col("label") - F.lit(1.0)).alias("label"),
-                         sparse_to_dense("features").alias("features"))
+                         dense_slots("features").alias("features"))
 
 
 def featured_specimens(specimens: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ from tablelearn.functions.dates import utc_date
 from tablelearn.functions.text import PARSE_ERROR_TITLE, is_valid_revision
 from tablelearn.plans.articles import formatted_articles, count_words, kept_token_rows
 from tablelearn.sources.tables import REVISIONS_SCHEMA
+from tablelearn.streaming.running import start_query, trigger
 
 # How far ``ingested_at`` may run behind the newest arrival before a repeat can no longer be
 # recognised. Feed repeats share their ``ingested_at``, so they are never that far apart.
@@ -43,31 +44,6 @@ def revision_stream(spark: SparkSession, landing: str) -> DataFrame:
             .dropDuplicates(["rev_id", "ingested_at"]))
 
 
-def _trigger(writer, available_now: bool, interval: str | None):
-    if available_now:
-        return writer.trigger(availableNow=True)
-    if interval:
-        return writer.trigger(processingTime=interval)
-    return writer
-
-
-def _start(spark: SparkSession, writer, state_partitions: int | None) -> StreamingQuery:
-    """Start ``writer`` with ``state_partitions`` partitions for its shuffles and state.
-
-    The count is fixed in the checkpoint at the first start and kept on every restart, so it is
-    chosen here for the job rather than inherited from whatever the session happens to hold;
-    by default it is the cluster's core count. The query copies the session settings when it
-    starts, so the session's own value is put back right after.
-    """
-    partitions = state_partitions or spark.sparkContext.defaultParallelism
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
-
-
 def _changelog_writer(output: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("long")) \
@@ -105,7 +81,7 @@ def start_word_counts(spark: SparkSession, landing: str, stop_words: DataFrame,
     counts = count_words(kept_token_rows(valid, stop_words))
     writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(_changelog_writer(output)))
-    return _start(spark, _trigger(writer, available_now, interval), state_partitions)
+    return start_query(spark, trigger(writer, available_now, interval), state_partitions)
 
 
 def read_word_counts(spark: SparkSession, output: str) -> DataFrame:
@@ -122,7 +98,7 @@ def start_clean_articles(spark: SparkSession, landing: str, output: str, checkpo
     cleaned = formatted_articles(revisions.where(is_valid_revision()))
     writer = (cleaned.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", output))
-    return _start(spark, _trigger(writer, available_now, interval), state_partitions)
+    return start_query(spark, trigger(writer, available_now, interval), state_partitions)
 
 
 def audit_flags(revisions: DataFrame) -> DataFrame:
@@ -151,7 +127,7 @@ def start_dump_audit(spark: SparkSession, landing: str, output: str, checkpoint:
     audit = daily_audit(audit_flags(revision_stream(spark, landing)))
     writer = (audit.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(_changelog_writer(output)))
-    return _start(spark, _trigger(writer, available_now, interval), state_partitions)
+    return start_query(spark, trigger(writer, available_now, interval), state_partitions)
 
 
 def read_dump_audit(spark: SparkSession, output: str) -> DataFrame:

@@ -183,3 +183,13 @@ def test_test_rows_never_enter_cross_validation(spark, pts):
     a = models._cv_search(rows, tree, tree.maxDepth, (2, 4), 3, spark).orderBy("max_depth")
     b = models._cv_search(relabelled, tree, tree.maxDepth, (2, 4), 3, spark).orderBy("max_depth")
     assert [r["cv_accuracy"] for r in a.collect()] == [r["cv_accuracy"] for r in b.collect()]
+
+
+def test_raw_score_and_probability_rank_alike(spark, sf001):
+    comparison = {r.model: r for r in models.logreg_comparison(spark, sf001).collect()}
+    rows = models.logreg_score_auc(spark, sf001).collect()
+    assert {r.model for r in rows} == comparison.keys()
+    for r in rows:
+        assert r.auc_raw == pytest.approx(r.auc_probability, abs=1e-9)
+        assert r.auc_probability == pytest.approx(comparison[r.model].auc, abs=1e-9)
+        assert r.positives + r.negatives == comparison[r.model].test_rows
