@@ -7,8 +7,9 @@ the start, and a bucket first compares its classes only with two centres: the cl
 most buckets with others, usually the original of a family of edited copies, and the one with the
 smallest id. That joins most families, with pairs that grow with the members of a bucket, not with
 their square. Buckets whose classes still lie in different components, such as those of a long chain
-of versions, go on with more centres each round, until no pair between two components is left
-untested. A pair links only if the full shingle sets confirm it.
+of versions, are then compared in full: in groups of bounded size, each with one matrix product,
+which returns the components that it joins and never the single pairs. A pair links only if the full
+shingle sets confirm it.
 """
 
 from __future__ import annotations
@@ -32,6 +33,10 @@ BANDS = 25
 BAND_BINS = 5
 BINS = BANDS * BAND_BINS
 
+#: Shingles on either side of a group that is compared at once; a set counts for some more.
+GROUP_SIZE = 400_000
+SET_COST = 200
+
 SKETCH = T.StructType([
     T.StructField("n_shingles", T.LongType()),
     T.StructField("digest", T.BinaryType()),
@@ -87,77 +92,128 @@ def _confirm(percent: int):
     return confirmed
 
 
-def _first_pairs(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs ``a`` < ``b`` of class ids, each member of a bucket with the bucket's two centres, and
-    ``class_id`` and ``bucket`` of all members but the centres."""
-    rows = classes.select("class_id", F.explode("bands").alias("bucket"))
-    sizes = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    own = Window.partitionBy("class_id")  # at most one row per band
-    rows = stored(rows.join(sizes, "bucket")
-                  .select("class_id", "bucket", F.sum("size").over(own).alias("company")),
-                  "buckets")
-    centres = rows.groupBy("bucket").agg(
+@F.pandas_udf(T.BinaryType())
+def _shingles(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    shingler = Shingler()
+    for texts in batches:
+        yield pd.Series([own.tobytes() for own in shingler.sets(texts)], dtype=object)
+
+
+def shared_counts(sets: list[np.ndarray], columns: int = 8192) -> np.ndarray:
+    """How many shingles each two of ``sets`` have in common; each set with itself, its size."""
+    sizes = np.array([len(own) for own in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, number, copies = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = copies > 1
+    place = np.cumsum(common) - 1
+    owner, number = owner[common[number]], place[number[common[number]]]
+    order = np.argsort(number, kind="stable")
+    owner, number = owner[order], number[order]
+    counts = np.zeros((len(sets), len(sets)))
+    for start in range(0, int(common.sum()), columns):
+        part = slice(*np.searchsorted(number, [start, start + columns]))
+        holds = np.zeros((len(sets), columns), dtype=np.float32)
+        holds[owner[part], number[part] - start] = 1
+        counts += holds @ holds.T
+    np.fill_diagonal(counts, sizes)
+    return counts
+
+
+def _joined_components(percent: int):
+    def joined(group: pd.DataFrame) -> pd.DataFrame:
+        component = group["component"].to_numpy()
+        counts = shared_counts([np.frombuffer(own, dtype=np.uint64) for own in group["shingles"]])
+        sizes = counts.diagonal()
+        linked = (100 * counts >= percent * (sizes[:, None] + sizes - counts)) \
+            | (component[:, None] == component)
+        lowest, before = component, None
+        while before is None or (lowest != before).any():
+            before = lowest
+            lowest = np.where(linked, before, np.iinfo(np.int64).max).min(axis=1)
+        return pd.DataFrame({"a": component, "b": lowest})[component != lowest].drop_duplicates()
+
+    return joined
+
+
+def _first_pairs(members: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b`` of class ids: each member of a bucket with the bucket's two centres."""
+    centres = members.groupBy("bucket").agg(
         F.max_by("class_id", F.struct("company", -F.col("class_id"))).alias("hub"),
         F.min("class_id").alias("first"))
-    members = rows.join(centres, "bucket")
-    pairs = (members.select("class_id", F.explode(F.array("hub", "first")).alias("centre"))
-             .where("class_id <> centre")
-             .select(F.least("class_id", "centre").alias("a"),
-                     F.greatest("class_id", "centre").alias("b")).distinct())
-    return pairs, members.where("class_id NOT IN (hub, first)").select("class_id", "bucket")
+    return (members.join(centres, "bucket")
+            .select("class_id", F.explode(F.array("hub", "first")).alias("centre"))
+            .where("class_id <> centre")
+            .select(F.least("class_id", "centre").alias("a"),
+                    F.greatest("class_id", "centre").alias("b")).distinct())
 
 
-def _divided(members: DataFrame, components: DataFrame, centres: int) -> DataFrame:
-    """The members of buckets with more than one component, and whether each is a centre now.
+def _open_groups(members: DataFrame, components: DataFrame) -> DataFrame:
+    """``bucket``, ``left``, ``right``, ``class_id`` and ``component``: groups in which all pairs
+    between separate components of a bucket meet.
 
-    Every pair between two components has a member outside the bucket's largest one, so centres
-    come from there: about ``centres`` of them, and all if there are no more.
+    Every such pair has a member outside the bucket's largest component. These are dealt to the
+    left parts of the bucket and all its members to the right ones, by the size of their sets; each
+    left part meets each right one. Of buckets with the same members only one is compared.
     """
-    members = members.select("class_id", "bucket").join(components, "class_id")
-    buckets = (members.groupBy("bucket", "component").agg(F.count("*").alias("size"))
-               .groupBy("bucket").agg(
-                   F.max_by("component", F.struct("size", "component")).alias("largest"),
-                   (F.sum("size") - F.max("size")).alias("others")).where("others > 0"))
-    drawn = F.pmod(F.xxhash64("class_id", "bucket", F.lit(centres)), F.col("others")) < centres
-    return members.join(buckets, "bucket").select(
-        "class_id", "bucket", "component",
-        ((F.col("component") != F.col("largest")) & drawn).alias("is_centre"))
-
-
-def _further_pairs(members: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of each centre with the members of its bucket in other components."""
-    centres = members.where("is_centre").select(
-        "bucket", F.col("class_id").alias("centre"), F.col("component").alias("centre_component"))
-    return (members.join(centres, "bucket").where("component <> centre_component")
-            .select(F.least("class_id", "centre").alias("a"),
-                    F.greatest("class_id", "centre").alias("b")).distinct())
+    members = members.join(components, "class_id")
+    weight = F.sum(F.col("n_shingles") + SET_COST)
+    buckets = (members.groupBy("bucket", "component").agg(
+        weight.alias("weight"), *[F.bit_xor(F.xxhash64("class_id", F.lit(k))).alias(f"members_{k}")
+                                  for k in (1, 2)])
+        .groupBy("bucket").agg(
+            F.max_by("component", F.struct("weight", "component")).alias("largest"),
+            F.sum("weight").alias("all"), (F.sum("weight") - F.max("weight")).alias("others"),
+            F.bit_xor("members_1").alias("members_1"), F.bit_xor("members_2").alias("members_2"))
+        .where("others > 0").groupBy("members_1", "members_2")
+        .agg(F.min(F.struct("bucket", "largest", "all", "others")).alias("own")).select("own.*"))
+
+    def parts(side: str):
+        return F.ceil(F.col(side) / GROUP_SIZE)
+
+    def part(side: str):
+        return F.pmod(F.xxhash64("class_id", F.lit(side)), parts(side))
+
+    def meetings(side: str, left, right):
+        return F.transform(F.sequence(F.lit(0).cast("long"), parts(side) - 1),
+                           lambda k: F.struct(left(k).alias("left"), right(k).alias("right")))
+
+    as_other = meetings("all", lambda k: part("others"), lambda k: k)
+    as_any = meetings("others", lambda k: k, lambda k: part("all"))
+    return members.join(buckets, "bucket").select("bucket", "class_id", "component", F.inline(
+        F.when(F.col("component") == F.col("largest"), as_any)
+        .otherwise(F.array_union(as_other, as_any))))
+
+
+def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
+    """``components`` after joining those that ``links(a, b)`` name."""
+    joined = connected_components(links).select(
+        F.col("id").alias("component"), F.col("component").alias("joined"))
+    return stored(components.join(joined, "component", "left").select(
+        "class_id", F.coalesce("joined", "component").alias("component")), "components")
 
 
 def _components(classes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """``class_id`` and ``component`` of all classes; ``texts`` has a text for each class id."""
+    rows = classes.select("class_id", "n_shingles", F.explode("bands").alias("bucket"))
+    sizes = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    own = Window.partitionBy("class_id")  # at most one row per band
+    members = stored(rows.join(sizes, "bucket").select(
+        "class_id", "bucket", "n_shingles", F.sum("size").over(own).alias("company")), "buckets")
     sides = [texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"{side}_text"))
              for side in ("a", "b")]
-    components = classes.select("class_id", F.col("class_id").alias("component"))
-    pairs, members = _first_pairs(classes)
-    tested = pairs = stored(pairs, "pairs")
-    centres = 2
-    while True:
-        links = (pairs.join(sides[0], "a").join(sides[1], "b")
-                 .where(_confirm(percent)("a_text", "b_text")).select("a", "b"))
-        for side in ("a", "b"):
-            links = links.join(components.withColumnRenamed("class_id", side), side) \
-                .drop(side).withColumnRenamed("component", side)
-        joined = connected_components(links).select(
-            F.col("id").alias("component"), F.col("component").alias("joined"))
-        components = stored(components.join(joined, "component", "left").select(
-            "class_id", F.coalesce("joined", "component").alias("component")), "components")
-        centres *= 4
-        members = stored(_divided(members, components, centres), "divided")
-        if members.isEmpty():
-            return components
-        pairs = stored(_further_pairs(members).join(tested, ["a", "b"], "left_anti"), "pairs")
-        tested = tested.union(pairs)
-        members = members.where("NOT is_centre")
+    links = (_first_pairs(members).join(sides[0], "a").join(sides[1], "b")
+             .where(_confirm(percent)("a_text", "b_text")).select("a", "b"))
+    components = _merged(classes.select("class_id", F.col("class_id").alias("component")), links)
+
+    groups = stored(_open_groups(members, components), "groups")
+    if groups.isEmpty():
+        return components
+    sets = stored(texts.join(groups.select(F.col("class_id").alias("doc_id")).distinct(), "doc_id")
+                  .select(F.col("doc_id").alias("class_id"), _shingles("text").alias("shingles")),
+                  "shingle-sets")
+    links = groups.join(sets, "class_id").groupBy("bucket", "left", "right").applyInPandas(
+        _joined_components(percent), "a long, b long")
+    return _merged(components, links)
 
 
 def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
@@ -172,7 +228,8 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     sketches = stored(texts.select("doc_id", _sketch("text").alias("own"))
                       .select("doc_id", "own.*"), "sketches")
     classes = (sketches.where("doc_id IS NOT NULL AND digest IS NOT NULL").groupBy("digest")
-               .agg(F.min("doc_id").alias("class_id"), F.first("bands").alias("bands")))
+               .agg(F.min("doc_id").alias("class_id"), F.first("n_shingles").alias("n_shingles"),
+                    F.first("bands").alias("bands")))
     classes = stored(classes, "classes")
     classes = classes.select("digest", "class_id").join(
         _components(classes, texts, percent), "class_id").select("digest", "component")
