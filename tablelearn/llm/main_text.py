@@ -64,7 +64,7 @@ def learn_wording(pages: DataFrame) -> np.ndarray:
         for batch in batches:
             rows = [(*wording(block), float(block.role > 0)) for page in batch["html"]
                     for block in blocks(page) if block.role]
-            yield pd.DataFrame({"row": [list(row) for row in rows]})
+            yield pd.DataFrame({"row": pd.Series(map(list, rows), dtype=object)})
 
     share = SAMPLE_PAGES / max(1, pages.count())
     drawn = F.pmod(F.xxhash64("html"), F.lit(1 << 30)) < share * (1 << 30)

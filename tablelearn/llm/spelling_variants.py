@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablelearn.llm.key_filter import KeyFilter
 from tablelearn.llm.shingles import mixed
 from tablelearn.llm.stored import stored
 
@@ -29,21 +30,14 @@ MIN_COUNT = 2
 RATIO = 10
 
 SYMBOLS = 8
-#: Bits of the bitmap: 32 MB.
-BITMAP_BITS = 1 << 28
-#: Spark's bitmap functions cut bit positions into buckets of this size.
-BUCKET_BITS = 1 << 15
 #: An odd factor that spreads over all 64 bits.
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def runs(text: Column) -> Column:
     """The words of a text with A-Z lower-cased; other letters stay as they are."""
-    return F.transform(F.regexp_extract_all(text, F.lit(WORD), 0), lower_ascii)
-
-
-def lower_ascii(word: Column) -> Column:
-    return F.translate(word, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    lower = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return F.regexp_extract_all(lower, F.lit(WORD), 0)
 
 
 def count_words(documents: DataFrame, min_length: int = MIN_LENGTH,
@@ -106,33 +100,18 @@ def _with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                               pa.array(keys.view(np.int64))], ["word", "key"])
 
 
-def _bitmap(vocabulary: DataFrame) -> np.ndarray:
-    """The bits of all keys, as bytes."""
-    place = F.col("key").bitwiseAND(F.lit(BITMAP_BITS - 1)) + 1
-    parts = vocabulary.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
-    bitmap = np.zeros(BITMAP_BITS // 8, dtype=np.uint8)
-    for part, bits in parts:
-        start = (part - 1) * BUCKET_BITS // 8
-        bitmap[start:start + len(bits)] = np.frombuffer(bits, dtype=np.uint8)
-    return bitmap
-
-
 def near_words(vocabulary: DataFrame) -> DataFrame:
     """``word``, ``other`` and ``other_n`` for all pairs of words of ``vocabulary(word, n)`` that
     differ by exactly one inserted, deleted or replaced letter; each pair from both sides."""
-    spark = vocabulary.sparkSession
     keys = vocabulary.select("word").mapInArrow(_with_keys, "word string, key long")
     keyed = stored(keys.join(vocabulary, "word"), "reduced-words")
-    bitmap = spark.sparkContext.broadcast(_bitmap(keyed))
+    known_keys = KeyFilter(keyed, "key")
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, last = bitmap.value, np.uint64(BITMAP_BITS - 1)
         for batch in batches:
             for words, symbols in _equally_long(batch.column(0)):
                 for rows, keys in neighbourhood(symbols):
-                    place = keys & last
-                    known = (bits[place >> np.uint64(3)] >> (place & np.uint64(7))) & 1 > 0
+                    known = known_keys.may_hold(keys)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(words[rows[known]], pa.string()),
                          pa.array(keys[known].view(np.int64))], ["word", "key"])
