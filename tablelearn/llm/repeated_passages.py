@@ -9,10 +9,15 @@ runs repeat by chance and stay. For the same reason a chance match of two digest
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tablelearn.llm.key_filter import KeyFilter
 from tablelearn.llm.stored import stored
 from tablelearn.sources.tables import read_table
 
@@ -27,28 +32,56 @@ def units(text: Column) -> Column:
     return F.split(text, UNIT_END)
 
 
-def repeated_runs(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``doc_id``, ``first`` and ``last`` unit (from 0) of every run that is to go, and
-    ``first_doc_id``, the earliest document with one of its units. Rows without an id take no
-    part."""
+def _repeated_units(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``unit`` (its number), ``at`` (the same, counting pieces without words), ``digest``
+    and ``words`` of units whose digest recurs, and perhaps of a few others.
+
+    Nearly all units are unique. So digests alone are counted first, and the second reading of the
+    texts keeps only what recurs; the join that follows shuffles little.
+    """
     def plain(content: Column, at: Column) -> Column:
         return F.struct(at.alias("at"), F.trim(F.regexp_replace(
             F.lower(content), r"[^\p{L}\p{N}]+", " ")).alias("plain"))
 
     # Blank lines and lines of marks get no number, so they don't part the units around them.
     worded = F.filter(F.transform(units(F.col("text")), plain), lambda own: own["plain"] != "")
-    read = (documents.where("doc_id IS NOT NULL")
-            .select("doc_id", F.posexplode(worded).alias("unit", "own"))
-            .select("doc_id", "unit", "own.at", F.xxhash64("own.plain").alias("digest"),
-                    F.size(F.split("own.plain", " ")).alias("words")))
-    read = stored(read, "units")
-    # Copies meet as counts and minima of each task's units, never in one place.
-    earliest = read.groupBy("digest").agg(
-        F.min(F.struct("doc_id", "unit")).alias("earliest"),
-        F.count("*").alias("copies")).where("copies > 1").drop("copies")
+    own = documents.where("doc_id IS NOT NULL AND text IS NOT NULL") \
+        .select("doc_id", worded.alias("own"))
+    digests = F.transform("own.plain", lambda plain: F.xxhash64(plain))
+    recurring = own.select(F.explode(digests).alias("digest")).groupBy("digest").count() \
+        .where("count > 1").select("digest")
+    known = KeyFilter(stored(recurring, "recurring"), "digest")
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = [batch.column(k) for k in (1, 2, 3)]
+            digest, at, words = (own.flatten().to_numpy() for own in lists)
+            lengths = np.diff(lists[0].offsets.to_numpy())
+            found = np.nonzero(known.may_hold(digest))[0]
+            row = np.repeat(np.arange(len(lengths)), lengths)
+            unit = np.arange(len(digest)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(row[found])),
+                 *(pa.array(own[found]) for own in (unit, at, digest, words))],
+                ["doc_id", "unit", "at", "digest", "words"])
+
+    words = F.transform("own.plain", lambda plain: F.size(F.split(plain, " ")))
+    return own.select(F.col("doc_id").cast("long"), digests.alias("digest"), F.col("own.at"),
+                      words.alias("words")) \
+        .mapInArrow(kept, "doc_id long, unit long, at int, digest long, words int")
+
+
+def repeated_runs(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``doc_id``, ``first`` and ``last`` unit (from 0) of every run that is to go, and
+    ``first_doc_id``, the earliest document with one of its units. Rows without an id take no
+    part."""
+    read = stored(_repeated_units(documents), "units")
+    # Copies meet as minima of each task's units; a join splits a digest with very many of them.
+    earliest = stored(read.groupBy("digest").agg(F.min(F.struct("doc_id", "unit")).alias("earliest")),
+                      "earliest")
     repeats = read.join(earliest, "digest").where("struct(doc_id, unit) > earliest") \
         .select("doc_id", "unit", "at", "words", F.col("earliest.doc_id").alias("first_doc_id")) \
-        .distinct()
+        .repartition("doc_id").distinct()
     in_order = F.row_number().over(Window.partitionBy("doc_id").orderBy("unit"))
     return (repeats.withColumn("run", F.col("unit") - in_order).groupBy("doc_id", "run")
             .agg(F.min("at").alias("first"), F.max("at").alias("last"),
