@@ -126,8 +126,10 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
                     lambda upper, lower: F.sha2(F.concat(upper, lower), 256), F.lit("root"), True)
     paths = stored(steps.join(names, ["conv_id", "at"]), "paths")
 
-    nodes = paths.groupBy("beside").agg(F.min("conv_id").alias("top"), F.max("size").alias("size"),
-                                        F.count("*").alias("n_convs"))
+    # Written first, so that Spark can split the join where very many conversations pass one node.
+    nodes = stored(paths.groupBy("beside").agg(
+        F.min("conv_id").alias("top"), F.max("size").alias("size"), F.count("*").alias("n_convs")),
+        "named-nodes")
     paths = stored(paths.select("conv_id", "at", "next", "beside").join(nodes, "beside")
                    .drop("beside"), "members")
     own = paths.where("conv_id = top").drop("top", "next")
