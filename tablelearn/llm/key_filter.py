@@ -7,7 +7,8 @@ that the table holds for absent; the more keys there are, the fewer others it ca
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: 32 MB, at any number of keys.
@@ -16,6 +17,18 @@ BITS = 1 << 28
 PART_BITS = 1 << 15
 
 
+def may_be_in(ids: DataFrame, column: str) -> Column:
+    """False only where ``column`` has a value that isn't in the same column of ``ids``. Wide rows
+    without a partner then stay where they are instead of being shuffled for a join."""
+    known = KeyFilter(ids.select(F.xxhash64(column).alias("key")), "key")
+
+    @F.pandas_udf("boolean")
+    def held(keys: pd.Series) -> pd.Series:
+        return pd.Series(known.may_hold(keys.to_numpy()))
+
+    return held(F.xxhash64(column))
+
+
 class KeyFilter:
     """Made from the 64-bit hashes in column ``key`` of a table; for use in Python functions."""
 

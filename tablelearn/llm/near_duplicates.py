@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from tablelearn.llm.components import connected_components
+from tablelearn.llm.key_filter import may_be_in
 from tablelearn.llm.shingles import Shingler, mixed, shared
 from tablelearn.llm.stored import stored
 from tablelearn.sources.tables import read_table
@@ -199,16 +200,20 @@ def _components(classes: DataFrame, texts: DataFrame, percent: int) -> DataFrame
     own = Window.partitionBy("class_id")  # at most one row per band
     members = stored(rows.join(sizes, "bucket").select(
         "class_id", "bucket", "n_shingles", F.sum("size").over(own).alias("company")), "buckets")
-    sides = [texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"{side}_text"))
+    pairs = stored(_first_pairs(members), "pairs")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    paired = texts.where(may_be_in(ids, "doc_id"))
+    sides = [paired.select(F.col("doc_id").alias(side), F.col("text").alias(f"{side}_text"))
              for side in ("a", "b")]
-    links = (_first_pairs(members).join(sides[0], "a").join(sides[1], "b")
+    links = (pairs.join(sides[0], "a").join(sides[1], "b")
              .where(_confirm(percent)("a_text", "b_text")).select("a", "b"))
     components = _merged(classes.select("class_id", F.col("class_id").alias("component")), links)
 
     groups = stored(_open_groups(members, components), "groups")
     if groups.isEmpty():
         return components
-    sets = stored(texts.join(groups.select(F.col("class_id").alias("doc_id")).distinct(), "doc_id")
+    ids = groups.select(F.col("class_id").alias("doc_id")).distinct()
+    sets = stored(texts.where(may_be_in(ids, "doc_id")).join(ids, "doc_id")
                   .select(F.col("doc_id").alias("class_id"), _shingles("text").alias("shingles")),
                   "shingle-sets")
     links = groups.join(sets, "class_id").groupBy("bucket", "left", "right").applyInPandas(
