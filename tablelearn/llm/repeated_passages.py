@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tablelearn.llm.key_filter import KeyFilter
+from tablelearn.llm.key_filter import KeyFilter, may_be_in
 from tablelearn.llm.stored import stored
 from tablelearn.sources.tables import read_table
 
@@ -114,9 +114,11 @@ def without_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFra
     none = F.array().cast("array<struct<start: int, length: int, first_doc_id: bigint>>")
     whole = F.struct(F.col("text"), none.alias("removed"))
     changed = F.transform(F.array(units(F.col("text"))), cut)[0]
-    return documents.select("doc_id", "text").join(runs, "doc_id", "left").select(
-        "doc_id", F.when(F.col("runs").isNull(), whole).otherwise(changed).alias("own")) \
-        .select("doc_id", "own.text", "own.removed")
+    texts = documents.select("doc_id", "text", may_be_in(runs, "doc_id").alias("may_change"))
+    touched = texts.where("may_change").join(runs, "doc_id", "left").select(
+        "doc_id", F.when(F.col("runs").isNull(), whole).otherwise(changed).alias("own"))
+    untouched = texts.where("NOT may_change").select("doc_id", whole.alias("own"))
+    return touched.union(untouched).select("doc_id", "own.text", "own.removed")
 
 
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:
