@@ -57,6 +57,13 @@ class WordEncoder:
         return [own.ids for own in
                 self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _stays_letters(self, word: bytes) -> bool:
+        """Whether the tokenizer sees only letters, too; a dotted capital I, for one, becomes a
+        letter and a combining dot, which belongs to the mark behind it."""
+        text = word.decode("utf-8", "replace")
+        normalizer = self._tokenizer.normalizer
+        return text.isalpha() and (not normalizer or normalizer.normalize_str(text).isalpha())
+
     def _part_ids(self, parts: list[bytes]) -> None:
         """Encode what isn't known yet."""
         fresh = list({part for part in parts if part not in self._parts})
@@ -74,7 +81,7 @@ class WordEncoder:
             self._parts: dict[bytes, list[int]] = {}
         # Letters and the marks behind them are encoded apart, and each only once.
         cores = [word.rstrip(b".,;:!?*#$%&") for word in words]
-        cores = [core if core.isalpha() or core.decode("utf-8", "replace").isalpha() else word
+        cores = [core if core.isalpha() or self._stays_letters(core) else word
                  for core, word in zip(cores, words)]
         ends = [word[len(core):] for core, word in zip(cores, words)]
         self._part_ids(cores)

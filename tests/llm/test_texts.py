@@ -143,6 +143,9 @@ def test_packing_round_trip(documents, odd_rows):
     rng = random.Random(4)
     rows = [(k, text) for k, text in odd_rows if k not in (None, 5)]
     rows += [(100 + k, " ".join(words(k, rng.choice([3, 50, 400, 900])))) for k in range(60)]
+    rows += [(201, "ANKARA BÜYÜKŞEHİR BELEDİYESİ, HABERİ.")]
+    letters = "abİIıŉßǅΣς漢かกé́Ⅷﬁ½ _.,!#\u0307\u200d"
+    rows += [(300 + k, "".join(rng.choices(letters, k=80))) for k in range(40)]
     rows += [(200, "It's THE end, isn't it?! ... ¿É́? x1y22 <|endoftext|>\x1cz ñ")]
     definition = packing.tokenizer_definition()
     source = documents(rows)
