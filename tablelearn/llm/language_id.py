@@ -10,6 +10,7 @@ words is that of the document.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -42,10 +43,20 @@ SCRIPTS = [
 SCRIPT_NAMES = sorted({name for _, name in SCRIPTS})
 _STARTS = [start for start, _ in SCRIPTS]
 
+#: One or two letters of scripts that don't put spaces between words; each such pair is a word here.
+UNSPACED = re.compile("[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF"
+                      "\u4E00-\u9FFF\uF900-\uFAFF\U00020000-\U0003FFFF]{1,2}")
+
 RESULT = ("lang string, score double, "
           "spans array<struct<lang: string, first_word: int, words: int>>")
 
 
+def spaced(text: str) -> str:
+    """The text with spaces in runs of letters that have none, so that a long clause has more to
+    say than a single word."""
+    return text if text.isascii() else UNSPACED.sub(r" \g<0> ", text)
+
+
 def _describe(words: list[str]) -> np.ndarray:
     """Three feature buckets and the script's number; -1 for a word without letters."""
     found = []
@@ -115,14 +126,14 @@ class LanguageModel:
 
     def predict(self, table: WordTable, texts: list[str]) -> Iterator[tuple]:
         """Language, share of the words with letters that are in it, and spans of each text."""
-        numbers, starts = table.number(texts)
+        numbers, starts = table.number(map(spaced, texts))
         rows = table.rows[numbers]
         lettered = rows[:, -1] > 0
         labels = best_labels(rows[:, :-1], starts, SWITCH_PENALTY)
         for start, end in zip(starts, starts[1:]):
             own = labels[start:end]
             votes = np.bincount(own[lettered[start:end]], minlength=len(self.languages))
-            if not votes.sum():
+            if not votes.sum() or self.languages == ["und"]:
                 yield "und", 0.0, []
                 continue
             cuts = np.flatnonzero(np.diff(own, prepend=-1))
@@ -133,12 +144,12 @@ class LanguageModel:
 
 
 def fit_languages(texts: list[str], languages: list[str]) -> LanguageModel:
-    """Count the features of each language's texts; needs at least one text."""
-    names = sorted(set(languages), key=lambda name: (-languages.count(name), name))
+    """Count the features of each language's texts. Without any, every text is ``und``."""
+    names = sorted(set(languages), key=lambda name: (-languages.count(name), name)) or ["und"]
     counts = np.zeros((BUCKETS, len(names)))
     scripts = np.zeros((len(SCRIPT_NAMES), len(names)))
     table = WordTable(_describe)
-    numbers, starts = table.number(texts)
+    numbers, starts = table.number(map(spaced, texts))
     for language, start, end in zip(languages, starts, starts[1:]):
         own, column = table.rows[numbers[start:end]], names.index(language)
         own = own[own[:, 3] >= 0]
