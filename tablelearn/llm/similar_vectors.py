@@ -14,6 +14,7 @@ link per vector and interval, which is enough to connect them, never the single
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -172,33 +173,25 @@ def _block_pairs(blocks: DataFrame, epsilon: float) -> DataFrame:
             .where(distance <= epsilon ** 2 + 1e-9).select("a", "b").distinct())
 
 
-def similar_vectors(embeddings: DataFrame, similarity: float = 0.9) -> DataFrame:
-    """``vec_id``, ``n_links`` (other vectors with a cosine of at least ``similarity``) and
-    ``component_id`` (the smallest id reachable over links) of every row.
+def _principal_axes(classes: DataFrame, size: int) -> np.ndarray:
+    """The leading principal axes of the vectors after scaling them to length 1."""
+    vector = F.col("embedding").cast("array<double>")
+    largest = F.array_max(F.transform(vector, F.abs))  # first, as squares of tiny values vanish
+    length = F.sqrt(F.aggregate("scaled", F.lit(0.0), lambda total, x: total + x * x))
+    unit = (classes.select(vector.alias("vector"), largest.alias("largest"))
+            .select(F.transform("vector", lambda x: x / F.col("largest")).alias("scaled"))
+            .select("scaled", length.alias("length"))
+            .select(array_to_vector(F.transform("scaled", lambda x: x / F.col("length")))
+                    .alias("unit")))
+    if len(unit.head(2)) < 2:
+        return np.eye(size)[:, :AXES]
+    return PCA(k=min(AXES, size), inputCol="unit").fit(unit).pc.toArray()
 
-    A vector that is missing or zero, has missing or non-finite components, or isn't of the most
-    common length links with nothing. Rows need an id to be linked.
-    """
-    spark = embeddings.sparkSession
-    vector = F.col("embedding")
-    keyed = embeddings.select("vec_id", "embedding", F.xxhash64(vector).alias("high"),
-                              F.xxhash64(F.lit("low"), vector).alias("low"))
-    usable = keyed.where(_usable(vector) & F.col("vec_id").isNotNull())
-    common = usable.groupBy(F.size(vector).alias("size")).count() \
-        .orderBy(F.desc("count"), F.desc("size")).first()
-    if common is None:
-        return embeddings.select("vec_id", F.lit(0).cast("long").alias("n_links"),
-                                 F.col("vec_id").alias("component_id"))
-    classes = stored(
-        usable.where(F.size(vector) == common["size"]).groupBy("high", "low").agg(
-            F.min("vec_id").alias("class_id"), F.count("*").alias("copies"),
-            F.first("embedding").alias("embedding")), "vectors")
 
+def _links(classes: DataFrame, size: int, similarity: float) -> DataFrame:
+    """``id``, ``other`` and ``links`` as in :meth:`BlockJoin.rows`, for vectors of one size."""
     epsilon = float(np.sqrt(2 - 2 * similarity))
-    length = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x))
-    unit = classes.select(array_to_vector(F.transform(vector, lambda x: x / length)).alias("unit"))
-    axes = PCA(k=min(AXES, common["size"]), inputCol="unit").fit(unit).pc.toArray()
-
+    axes = _principal_axes(classes, size)
     blocks = stored(_blocks(classes, axes, epsilon), "blocks")
     sides = [blocks.select(F.col("block").alias(side), F.struct("ids", "copies", "vectors")
                            .alias(f"{side}_side")) for side in ("a", "b")]
@@ -217,9 +210,34 @@ def similar_vectors(embeddings: DataFrame, similarity: float = 0.9) -> DataFrame
                                 similarity).rows()
 
     pairs = stored(_block_pairs(blocks, epsilon), "block-pairs")
-    found = stored(pairs.join(sides[0], "a").join(sides[1], "b")
+    return stored(pairs.join(sides[0], "a").join(sides[1], "b")
                    .select("a", "b", "a_side", "b_side")
                    .mapInArrow(joined, "id bigint, other bigint, links bigint"), "links")
+
+
+def similar_vectors(embeddings: DataFrame, similarity: float = 0.9) -> DataFrame:
+    """``vec_id``, ``n_links`` (other vectors with a cosine of at least ``similarity``) and
+    ``component_id`` (the smallest id reachable over links) of every row.
+
+    A vector that is missing or zero, or has missing or non-finite components, links with nothing,
+    and vectors of different sizes don't link. Rows need an id to be linked.
+    """
+    vector = F.col("embedding")
+    usable = _usable(vector) & F.col("vec_id").isNotNull()
+    # Unusable vectors get no key; a hash would skip their missing components.
+    keyed = embeddings.select("vec_id", "embedding", *[
+        F.when(usable, F.xxhash64(F.lit(name), F.size(vector), vector)).alias(name)
+        for name in ("high", "low")])
+    classes = stored(keyed.where("high IS NOT NULL").groupBy("high", "low").agg(
+        F.min("vec_id").alias("class_id"), F.count("*").alias("copies"),
+        F.first("embedding").alias("embedding")), "vectors")
+    sizes = [row[0] for row in classes.select(F.size("embedding")).distinct().collect()]
+    if not sizes:
+        return embeddings.select("vec_id", F.lit(0).cast("long").alias("n_links"),
+                                 F.col("vec_id").alias("component_id"))
+    found = reduce(DataFrame.union, [
+        _links(classes.where(F.size("embedding") == size), size, similarity)
+        for size in sorted(sizes)])
     links = found.groupBy(F.col("id").alias("class_id")).agg(F.sum("links").alias("links"))
     components = connected_components(found.select(F.col("id").alias("a"),
                                                    F.col("other").alias("b")))

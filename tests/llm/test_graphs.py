@@ -87,6 +87,12 @@ def test_similar_vectors_equal_brute_force(spark):
     vectors += [(400 + k, vectors[0][1]) for k in range(5)]
     broken = [(500, None), (501, [0.0] * 8), (502, [math.nan] + [1.0] * 7), (503, [1.0] * 3),
               (504, [math.inf] + [1.0] * 7), (505, [None] + [1.0] * 7), (506, []), (None, [1.0] * 8)]
+    # Equal vectors of another size, very small values, and a missing component beside the rest.
+    others = [(600, [1.0, 2.0]), (601, [1.0, 2.0]), (602, [2e-30, 4e-30]), (603, [2.0, -1.0])]
+    broken += [(504 + 100 * k, [None] + vectors[0][1]) for k in (2, 3)]
+    pairs = {r.vec_id: (r.n_links, r.component_id) for r in similar_vectors(spark.createDataFrame(
+        vectors[:50] + others, "vec_id long, embedding array<float>")).collect()}
+    assert [pairs[k] for k, _ in others] == [(2, 600)] * 3 + [(0, 603)]
     got = similar_vectors(spark.createDataFrame(
         vectors + broken, "vec_id long, embedding array<float>")).collect()
     assert len(got) == len(vectors) + len(broken)
@@ -104,6 +110,17 @@ def test_similar_vectors_equal_brute_force(spark):
         assert found[k] == (0, k)
 
 
+def test_blocks_and_intervals_of_many_vectors(spark):
+    rng = np.random.default_rng(9)
+    centres = rng.normal(size=(700, 6))
+    vectors = np.repeat(centres, 8, axis=0) + 0.1 * rng.normal(size=(5600, 6))
+    got = similar_vectors(spark.createDataFrame(
+        [(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>"))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    assert [r.n_links for r in got.orderBy("vec_id").collect()] == want.tolist()
+
+
 def test_similar_vectors_of_empty_table(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert similar_vectors(empty).collect() == []
