@@ -11,8 +11,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: 32 MB, at any number of keys.
-BITS = 1 << 28
+#: 8 MB, at any number of keys.
+BITS = 1 << 26
 #: Spark's bitmap functions cut the positions into parts of this size.
 PART_BITS = 1 << 15
 
