@@ -1,11 +1,13 @@
 """Personal data replaced by surrogates.
 
-Detected are e-mail addresses, payment card numbers, phone numbers, IPv4 addresses, and names that
-follow a form of address or start with a common given name. Each value is exchanged for a surrogate
-that only the key and the value decide, so the same person keeps the same surrogate in every
-document, whatever its formatting. A surrogate has the kind, layout and letter case of the original;
-given names keep gender and script, surnames script, card numbers their first digit (four digits if
-it is a 2, as few such ranges are cards) and a valid check digit.
+Detected are e-mail addresses, payment card numbers, international bank account numbers, US social
+security numbers, phone numbers, IP addresses, and names that follow a form of address or words such
+as "my name is", or start with a common given name. A name found once is also replaced wherever one of
+its parts stands alone in the same text. Each value is exchanged for a surrogate that only the key and
+the value decide, so the same person keeps the same surrogate in every document, whatever its
+formatting. A surrogate has the kind, layout and letter case of the original; given names keep gender
+and script, surnames script, card numbers their first digit (four digits if it is a 2, as few such
+ranges are cards), bank accounts their country, and both have valid check digits.
 
 Surrogates are checked against each other and against all original values of the corpus. Values
 that clash draw again until all are distinct. Since clashes are rare, only those values are looked
@@ -51,11 +53,20 @@ SYLLABLES = {
 FEMALE_TITLES = ["Mrs", "Ms", "Miss", "Frau", "Mme", "Madame", "Señora", "Sra", "Г-жа", "Κυρία"]
 MALE_TITLES = ["Mr", "Herr", "Monsieur", "Señor", "Sr", "Г-н", "Κύριος"]
 OTHER_TITLES = ["Dr", "Prof"]
-
-_NAMES = "|".join(name for genders in GIVEN_NAMES.values() for names in genders.values()
-                  for name in names)
-_TITLES = "|".join(FEMALE_TITLES + MALE_TITLES + OTHER_TITLES)
-_CAPITALISED = r"\p{Lu}\p{Ll}{1,30}(?!\p{L})"
+#: Words that announce a full name.
+INTRODUCTIONS = ["name is", "Name:", "signed by", "Signed:", "Regards,", "regards,", "Sincerely,"]
+
+_GIVEN = [name for genders in GIVEN_NAMES.values() for names in genders.values() for name in names]
+_NAMES = "|".join(_GIVEN)
+_UPPER_NAMES = "|".join(name.upper() for name in _GIVEN)
+_ALL_TITLES = FEMALE_TITLES + MALE_TITLES + OTHER_TITLES
+_TITLES = "|".join(_ALL_TITLES + [title.upper() for title in _ALL_TITLES])
+_INTRODUCTIONS = "|".join(INTRODUCTIONS)
+#: One capitalised name, such as Berg, O'Brien, McDonald or Smith-Jones.
+_CAPITALISED = (r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}++(?:\p{Lu}\p{Ll}++)?+"
+                r"(?:-\p{Lu}\p{Ll}++)*+(?!\p{L})")
+#: The same in capitals.
+_CAPITALS = r"(?:\p{Lu}['’])?\p{Lu}{2,}+(?:-\p{Lu}{2,}+)*+(?!\p{L})"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _HOST = r"[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
 _ISSUER = r"(?:[3-6]\d{3}|222[1-9]|22[3-9]\d|2[3-6]\d\d|27[01]\d|2720)"
@@ -64,10 +75,22 @@ CARD = rf"(?<![\d+]){_ISSUER}(?:([ -]?)\d{{4}}\1\d{{4}}\1\d{{1,7}}|([ -]?)\d{{6}
 IP_ADDRESS = rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\d|\.\d)"
 PHONE = (r"(?<![\w+(])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})|\(\d{2,4}\)"
          r"|\d{3}(?=[ .-]\d{3}[ .-]\d{4}))(?:[ .-]?\d{2,4}){2,4}(?!\d)")
-_NUMBER = rf"(?=[\d+(])(?:{CARD}|{IP_ADDRESS}|{PHONE})"
-#: A form of address with one or two names, or a common given name with a surname.
+SOCIAL_SECURITY = r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])"
+#: The layout of an international bank account number; only valid check digits make it one.
+BANK_ACCOUNT = (r"(?<![A-Za-z0-9])[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+                r"(?![A-Za-z0-9])")
+#: In full or with one run of zeros left out; without any digit it may be words.
+IP_ADDRESS_6 = (r"(?<![\w:.])(?=[A-Fa-f:]*\d)(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+                r"|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\w:])")
+_NUMBER = (rf"(?:(?=[\d+(])(?:{CARD}|{IP_ADDRESS}|{SOCIAL_SECURITY}|{PHONE})"
+           rf"|(?=[A-Z]{{2}}\d){BANK_ACCOUNT}|(?=[0-9A-Fa-f]{{1,4}}:){IP_ADDRESS_6})")
+#: A form of address with one or two names, a common given name with a surname, or a full name that is
+#: announced. Names in capitals count only where the text around them isn't in capitals too.
 NAME = (rf"(?=\p{{Lu}})(?<!\p{{L}})(?:(?:{_TITLES})\.? {_CAPITALISED}(?: {_CAPITALISED})?"
-        rf"|(?:{_NAMES}) {_CAPITALISED})")
+        rf"|(?:{_NAMES}) {_CAPITALISED}"
+        rf"|(?<=(?:{_INTRODUCTIONS})\s{{1,2}}){_CAPITALISED} {_CAPITALISED}"
+        rf"|(?<!\p{{Lu}}[ ,.!]{{1,2}})(?:(?:{_TITLES})\.? (?:{_CAPITALS} )?|(?:{_UPPER_NAMES}) )"
+        rf"{_CAPITALS}(?!\W{{1,2}}\p{{Lu}}{{2}}))")
 PERSONAL = rf"{_NUMBER}|{NAME}|(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@{_HOST}"
 #: Found in every text that holds a match of ``PERSONAL``, and faster to look for.
 _TRACE = rf"{_NUMBER}|{NAME}|@(?<=[A-Za-z0-9._%+-]@){_HOST}"
@@ -85,6 +108,17 @@ def _digits(text: Column) -> Column:
     return F.regexp_replace(text, r"\D", "")
 
 
+def _signs(text: Column) -> Column:
+    return F.regexp_replace(text, "[^A-Za-z0-9]", "")
+
+
+def _remainder(account: Column) -> Column:
+    """The remainder by 97 of the number in which letters stand for 10 to 35."""
+    return F.aggregate(F.split(account, ""), F.lit(0), lambda rest, sign: (
+        rest * F.when(sign.rlike("[0-9]"), 10).otherwise(100)
+        + F.conv(sign, 36, 10).cast("int")) % 97)
+
+
 def _script(text: Column) -> Column:
     return F.when(text.rlike(r"\p{IsCyrillic}"), "cyrillic") \
         .when(text.rlike(r"\p{IsGreek}"), "greek").otherwise("latin")
@@ -96,6 +130,11 @@ def _names(script: str, gender: str) -> Column:
 
 def _kind(found: Column) -> Column:
     return (F.when(found.contains("@"), "email").when(found.rlike(rf"^{IP_ADDRESS}$"), "ip")
+            .when(found.rlike(rf"^{IP_ADDRESS_6}$"), "ip 6")
+            .when(found.rlike(rf"^{SOCIAL_SECURITY}$"), "social security")
+            .when(found.rlike(rf"^{BANK_ACCOUNT}$"), F.when(
+                _remainder(F.concat(F.substring(_signs(found), 5, 34),
+                                    F.substring(found, 1, 4))) == 1, "bank account"))
             .when(found.rlike(rf"^(?:{CARD})$"), F.when(
                 F.call_function("luhn_check", _digits(found)), "card")).when(found.rlike(r"\d"), "phone")
             .otherwise("name"))
@@ -104,7 +143,8 @@ def _kind(found: Column) -> Column:
 def _plain(kind: Column, found: Column) -> Column:
     """The value without its formatting. Of a phone number the last ten digits count."""
     return (F.when(kind == "email", F.lower(found)).when(kind == "ip", found)
-            .when(kind == "card", _digits(found))
+            .when(kind == "ip 6", F.lower(found)).when(kind == "bank account", _signs(found))
+            .when(kind.isin("card", "social security"), _digits(found))
             .when(kind == "phone", F.substring(_digits(found), -10, 10))
             .otherwise(F.initcap(found)))
 
@@ -120,8 +160,9 @@ def _name_parts(found: Column) -> Column:
         female = [name for genders in GIVEN_NAMES.values() for name in genders["f"]]
         male = [name for genders in GIVEN_NAMES.values() for name in genders["m"]]
         given = words[F.size(words) - 2]
-        is_female = given.isin(female) | (~given.isin(male) & found.rlike(
-            rf"^(?:{'|'.join(FEMALE_TITLES)})\b"))
+        name = F.initcap(given)
+        is_female = name.isin(female) | (~name.isin(male) & found.rlike(
+            rf"^(?iu:{'|'.join(FEMALE_TITLES)})\b"))
         surname = _part(words[F.size(words) - 1], F.lit("surname"))
         title = _part(F.concat(F.regexp_extract(found, rf"^(?:{_TITLES})\.? ", 0)),
                       F.lit(None).cast("string"))
@@ -133,19 +174,47 @@ def _name_parts(found: Column) -> Column:
     return _let(F.split(F.regexp_replace(found, rf"^(?:{_TITLES})\.? ", ""), " "), split)
 
 
+def _pieces(text: Column, pattern: Column, parts_of: Callable[[Column], Column]) -> Column:
+    """The text between the matches of ``pattern`` as parts without a kind, and the parts that
+    ``parts_of`` makes of each match, in order."""
+    plain = F.lit(None).cast("string")
+    return _let(
+        F.struct(F.regexp_extract_all(text, pattern, 0).alias("found"),
+                 F.split(text, pattern, -1).alias("gaps")),
+        lambda own: F.concat(
+            F.flatten(F.transform(own["found"], lambda found, at: F.concat(
+                F.array(_part(own["gaps"][at], plain)), parts_of(found)))),
+            F.array(_part(F.element_at(own["gaps"], -1), plain))))
+
+
+def _with_mentions(parts: Column) -> Column:
+    """``parts`` with the names among them also marked where they stand alone."""
+    def marked(names: Column) -> Column:
+        # In falling order a double name comes before its first half.
+        forms = F.reverse(F.array_sort(F.array_distinct(F.flatten(F.transform(
+            names, lambda name: F.array(name["raw"], F.upper(name["raw"]), name["value"]))))))
+        alone = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(forms, "|"), F.lit(r")(?!\p{L})"))
+
+        def mention(found: Column) -> Column:
+            same = F.filter(names, lambda name: name["value"] == F.initcap(found))
+            return F.array(_part(found, same[0]["kind"]))
+
+        return F.when(F.size(names) == 0, parts).otherwise(_let(alone, lambda pattern: F.flatten(
+            F.transform(parts, lambda part: F.when(part["kind"].isNotNull(), F.array(part))
+                        .otherwise(_pieces(part["raw"], pattern, mention))))))
+
+    return _let(F.array_distinct(F.filter(
+        parts, lambda part: part["kind"].isin("surname", "given f", "given m"))), marked)
+
+
 def text_parts(text: Column) -> Column:
     """The text in pieces, as structs ``raw``, ``kind`` and ``value``; the last two are null for
     what isn't personal. The ``raw`` pieces make up the whole text."""
-    plain = F.lit(None).cast("string")
+    def parts(found: Column) -> Column:
+        return _let(_kind(found), lambda kind: F.when(kind == "name", _name_parts(found))
+                    .otherwise(F.array(_part(found, kind))))
 
-    def parts(own: Column) -> Column:
-        inner = F.flatten(F.transform(own["found"], lambda found, at: F.concat(
-            F.array(_part(own["gaps"][at], plain)), _let(_kind(found), lambda kind: F.when(
-                kind == "name", _name_parts(found)).otherwise(F.array(_part(found, kind)))))))
-        return F.concat(inner, F.array(_part(F.element_at(own["gaps"], -1), plain)))
-
-    return _let(F.struct(F.regexp_extract_all(text, F.lit(PERSONAL), 0).alias("found"),
-                         F.split(text, PERSONAL, -1).alias("gaps")), parts)
+    return _let(_pieces(text, F.lit(PERSONAL), parts), _with_mentions)
 
 
 def surrogate_value(key: str, kind: Column, value: Column, draw: Column) -> Column:
@@ -193,6 +262,17 @@ def surrogate_value(key: str, kind: Column, value: Column, draw: Column) -> Colu
             F.translate(F.substring(digits, 1, 1), "01", "68"), F.substring(digits, 2, 9))) \
             .otherwise(F.substring(digits, F.lit(1), F.length(value)))
 
+        groups = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(5)), lambda at: F.substring(
+            seed, at * 4 + 1, F.lit(4))), ":")
+        # No part of a social security number consists of zeros, and none starts with 666 or a 9.
+        security = F.concat(F.translate(F.substring(digits, 1, 1), "069", "123"),
+                            F.substring(digits, 2, 3), F.translate(F.substring(digits, 5, 1), "0", "5"),
+                            F.substring(digits, 6, 3), F.translate(F.substring(digits, 9, 1), "0", "5"))
+        country = F.substring(value, 1, 2)
+        account = _let(F.upper(shaped(F.lower(F.substring(value, 5, 34)))), lambda own: F.concat(
+            country, F.lpad((98 - _remainder(F.concat(own, country, F.lit("00")))).cast("string"),
+                            2, "0"), own))
+
         def given(gender: str) -> Column:
             return by_script(lambda script: F.concat_ws(
                 "-", pick(_names(script, gender), seed, 1),
@@ -206,6 +286,8 @@ def surrogate_value(key: str, kind: Column, value: Column, draw: Column) -> Colu
                                       .otherwise("")))
 
         return (F.when(kind == "email", email).when(kind == "ip", address)
+                .when(kind == "ip 6", F.concat(F.lit("2001:db8:"), groups))
+                .when(kind == "bank account", account).when(kind == "social security", security)
                 .when(kind == "card", card).when(kind == "phone", phone)
                 .when(kind == "given f", given("f")).when(kind == "given m", given("m"))
                 .otherwise(by_script(surname)))
@@ -214,17 +296,17 @@ def surrogate_value(key: str, kind: Column, value: Column, draw: Column) -> Colu
 
 
 def _dressed(kind: Column, found: Column, surrogate: Column) -> Column:
-    """The surrogate in the layout of the match: digits take the places of digits, counted from
-    the end; a phone number's further digits, its country code, stay."""
+    """The surrogate in the layout of the match: its signs take the places of the old ones, counted
+    from the end; a phone number's further digits, its country code, stay."""
     def place(char: Column, at: Column) -> Column:
-        left = F.length(_digits(F.substring(found, at + 1, F.length(found))))
-        return F.when(char.rlike("[0-9]") & (left <= F.length(surrogate)),
+        left = F.length(_signs(F.substring(found, at + 1, F.length(found))))
+        return F.when(char.rlike("[A-Za-z0-9]") & (left <= F.length(surrogate)),
                       F.substring(surrogate, F.length(surrogate) - left + 1, F.lit(1))) \
             .otherwise(char)
 
-    return (F.when(kind.isin("card", "phone"),
+    return (F.when(kind.isin("card", "phone", "social security", "bank account"),
                    F.array_join(F.transform(F.split(found, ""), place), ""))
-            .when((kind != "ip") & (found == F.upper(found)), F.upper(surrogate))
+            .when(~kind.isin("ip", "ip 6") & (found == F.upper(found)), F.upper(surrogate))
             .otherwise(surrogate))
 
 

@@ -1,6 +1,8 @@
 """Decontamination, surrogates, repeated passages and packing on small documents."""
 
+import ipaddress
 import random
+import re
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -95,6 +97,44 @@ def test_only_valid_card_numbers_are_replaced(documents):
     assert "0000 4840 0011" not in new and len(new) == len(text)
 
 
+def test_names_found_once_are_replaced_throughout_their_text(documents):
+    # All names are made up for this test.
+    texts = [
+        "Mr Lopez called. Lopez said so, and LOPEZ's brother too.",
+        "We met Maria Smith-Jones. Later Maria left; Smith-Jones stayed, Smith went.",
+        "Please ask MARIA LOPEZ today. Dr O'Brien knows, O'Brien always does.",
+        "My name is Priya Sharma. Sharma is my surname, Priya my given name.",
+        "MARIA WAS HERE AND WAS GONE", "Lopez stands alone here."]
+    new = {r.doc_id: r.text
+           for r in with_surrogates(documents(list(enumerate(texts))), "key").collect()}
+    surname = new[0].split()[1].rstrip(".")
+    assert surname != "Lopez"
+    assert new[0] == f"Mr {surname} called. {surname} said so, and {surname.upper()}'s brother too."
+    given, double = new[1][len("We met "):].split(".")[0].split()
+    assert not {"Maria", "Smith-Jones"} & {given, double}
+    assert new[1] == f"We met {given} {double}. Later {given} left; {double} stayed, Smith went."
+    assert new[2].startswith(f"Please ask {given.upper()} {surname.upper()} today. Dr ")
+    assert "Brien" not in new[2] and new[2].count(new[2].split("Dr ")[1].split()[0]) == 2
+    assert "Priya" not in new[3] and "Sharma" not in new[3]
+    assert (new[4], new[5]) == (texts[4], texts[5])
+
+
+def test_account_security_and_network_numbers(documents):
+    # All numbers are made up for this test; the second account has wrong check digits.
+    text = ("Pay DE89 3704 0044 0532 0130 00 or GB82WEST12345698765432, not DE88 3704 0044 0532 0130 00. "
+            "SSN 123-45-6789 from 2001:db8::ff00:42:8329 at 12:30:45, std::abs, 000-12-3456.")
+    new = with_surrogates(documents([(1, text)]), "key").first().text
+    layout = re.fullmatch(
+        r"Pay (DE\d\d \d{4} \d{4} \d{4} \d{4} \d\d) or (GB\d\d[A-Z]{4}\d{14}), not "
+        r"DE88 3704 0044 0532 0130 00\. SSN (\d{3}-\d\d-\d{4}) from (\S+) at 12:30:45, std::abs, "
+        r"000-12-3456\.", new)
+    assert layout and not any(old in text for old in layout.groups())
+    for account in layout.groups()[:2]:
+        signs = account.replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in signs[4:] + signs[:4])) % 97 == 1
+    assert ipaddress.ip_address(layout[4]).version == 6
+
+
 def test_clashing_surrogates_are_drawn_again(spark):
     from pyspark.sql import functions as F
 
