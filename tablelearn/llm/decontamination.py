@@ -8,8 +8,9 @@ shingles. A document is compared with an item through windows of exactly the ite
    zero and needs no fingerprint.
 2. Each window gets a 64-bit SimHash of its shingles, in which repeated shingles weigh more.
 3. Multi-index hashing finds all items within ``RADIUS`` bits: of the four 16-bit blocks at least
-   one differs in no more than three bits. Items store their blocks with up to two bits flipped,
-   windows with up to one, so equal keys cover all three.
+   one differs in no more than four bits. Items store their blocks with up to three bits flipped,
+   windows with up to one, so equal keys cover all four. Bags with a similarity of 0.8 differ in
+   about ten bits, and in more than the radius once in some thousand cases.
 4. The similarity of the two shingle bags, sum of minima over sum of maxima, decides.
 
 Everything is built from Spark's own functions.
@@ -28,8 +29,10 @@ from tablelearn.sources.tables import read_table
 SHINGLE_WORDS = 5
 BLOCKS = 4
 BLOCK_BITS = 64 // BLOCKS
+ITEM_FLIPS = 3
+WINDOW_FLIPS = 1
 #: Largest number of differing bits that the blocks are sure to find.
-RADIUS = 4 * BLOCKS - 1
+RADIUS = (ITEM_FLIPS + WINDOW_FLIPS + 1) * BLOCKS - 1
 
 
 def word_shingles(text: Column) -> Column:
@@ -114,9 +117,10 @@ def leaked_passages(documents: DataFrame, benchmark: DataFrame,
     windows = stored(windows.withColumn("fingerprint", simhash(F.col("shingles"))), "fingerprints")
 
     near = (windows.select("fingerprint").distinct()
-            .select("fingerprint", F.explode(_block_keys(F.col("fingerprint"), 1)).alias("key"))
+            .select("fingerprint", F.explode(_block_keys(F.col("fingerprint"), WINDOW_FLIPS)).alias("key"))
             .join(items.select("item_id", F.col("fingerprint").alias("item_fingerprint"),
-                               F.explode(_block_keys(F.col("fingerprint"), 2)).alias("key")), "key")
+                               F.explode(_block_keys(F.col("fingerprint"), ITEM_FLIPS))
+                               .alias("key")), "key")
             .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
                    <= RADIUS)
             .select("fingerprint", "item_id").distinct())

@@ -58,6 +58,18 @@ def test_leaks_equal_brute_force_over_all_windows(spark, documents, odd_rows):
     assert all(abs(got[key] - want[key]) < 1e-9 for key in want)
 
 
+def test_no_edited_passage_is_lost(spark, documents):
+    items = {k: words(k, 60) for k in range(40)}
+    rows = []
+    for k, item in items.items():
+        for at in range(6, 54, 6):  # One changed word takes five of 56 shingles: 51 / 61.
+            rows.append((100 * k + at, " ".join(item[:at] + ["other"] + item[at + 1:])))
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in items.items()],
+                                      "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in leaked_passages(documents(rows), benchmark).collect()}
+    assert got == {(doc_id, doc_id // 100) for doc_id, _ in rows}
+
+
 def test_leaks_without_documents_or_items(spark, documents):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     assert leaked_passages(documents([(1, "some text")]), benchmark).collect() == []
