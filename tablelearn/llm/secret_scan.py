@@ -1,8 +1,9 @@
 """Credentials in documents.
 
-A pattern first finds every string that could be a credential: long runs of letters, digits and
-joining characters with at least one digit. Most are harmless, such as card numbers, identifiers and
-file names. A random forest, trained on labelled findings, tells them apart by the string's length,
+A pattern first finds every string that could be a credential: values assigned to a word such as
+"password", in any characters; elsewhere runs of at least twelve letters, digits and joining characters
+with a digit among them, and of at least sixteen capitals. Most are harmless, such as card numbers,
+identifiers and file names. A random forest, trained on labelled findings, tells them apart by the string's length,
 how often neighbouring characters change their kind, how much of it common words cover, whether it
 belongs to a path, and the words around it. The value itself is no feature. Everything is built from
 Spark's own functions and estimators.
@@ -19,12 +20,19 @@ from pyspark.sql import functions as F
 
 from tablelearn.llm.stored import stored
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_.=-])(?=[A-Za-z+/_=-]{0,60}\d)[A-Za-z0-9+/_=-]{12,}"
 #: Characters of the text before and after a candidate in which its neighbours are looked for.
 AROUND = 40
 #: Words that announce a credential, and words that announce something harmless.
 SECRET_WORDS = ["access", "api", "auth", "bearer", "credential", "key", "login", "passwd",
                 "password", "private", "pwd", "secret", "token"]
+_ANNOUNCED = f"(?i:{'|'.join(SECRET_WORDS)})"
+#: A value behind a word that announces it, or a long run; a run that starts with such a word and an
+#: equals sign is left to the first case.
+CANDIDATE = (
+    rf"(?<={_ANNOUNCED}[\"']?\s{{0,2}}[:=]\s{{0,2}}[\"'`]?)[^\s\"'`<>:=][^\s\"'`<>]{{4,}}(?<![.,;:!?)])"
+    rf"|(?<![A-Za-z0-9+/_.=-])(?![A-Za-z0-9_-]{{0,40}}{_ANNOUNCED}=[^\s=])"
+    r"(?:(?=[A-Za-z+/_.=-]*+\d)[A-Za-z0-9+/_.=-]{11,}[A-Za-z0-9+/_=-]"
+    r"|[A-Z]{16,}+(?![A-Za-z0-9+/_=-]))")
 HARMLESS_WORDS = ["build", "card", "checksum", "commit", "digest", "example", "hash", "id",
                   "invoice", "order", "sample", "serial", "sha", "test", "uuid", "version"]
 FEATURES = ["length", "digits", "capitals", "marks", "kind_changes", "case_changes", "covered",
@@ -74,7 +82,7 @@ def _with_features(findings: DataFrame, dictionary: list[str]) -> DataFrame:
                           lambda total, run: total + F.length(run))
     return findings.withColumns({name: value.cast("double") for name, value in {
         "length": length, "digits": share(r"\d"), "capitals": share("[A-Z]"),
-        "marks": share("[+/_=-]"),
+        "marks": share("[^A-Za-z0-9]"),
         "kind_changes": share(r"\d(?=[A-Za-z])|[A-Za-z](?=\d)"),
         "case_changes": share("[a-z](?=[A-Z])"), "covered": covered / length,
         "in_path": F.concat("before", text).rlike(r"(?:https?:|[\w.-]+/)\S*$"),
