@@ -12,9 +12,9 @@ each length and looks up their places.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,13 @@ SEPARATOR = 0
 NUMBERED_TOGETHER = 50_000
 
 
+@lru_cache(maxsize=1)
+def loaded_tokenizer(tokenizer_json: str) -> Tokenizer:
+    """The tokenizer that all tasks of a Python worker share."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives a task one core
+    return Tokenizer.from_str(tokenizer_json)
+
+
 class WordEncoder:
     """Encodes texts word by word, each distinct word once.
 
@@ -41,20 +48,23 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer_json: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives a task one core
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._tokenizer = loaded_tokenizer(tokenizer_json)
         whole, apart = self._ids([b"Two words."])[0], self._ids([b"Two", b"words", b"."])
-        if whole != [*chain(*apart)]:
+        if whole != b"".join(apart):
             raise ValueError("the tokenizer has to drop white space and part words from marks")
         # The model takes plain lower-case letters as they are, several times faster than the
         # tokenizer with its Unicode normalisation.
-        probe = self._tokenizer.model.tokenize("words")
-        self._lowers = [token.id for token in probe] == self._ids([b"WORDS"])[0]
+        self._lowers = self._plain_ids(b"words") == self._ids([b"WORDS"])[0]
         self._words = WordTable(self._describe, limit=200_000)
 
-    def _ids(self, words: list[bytes]) -> list[list[int]]:
+    def _plain_ids(self, word: bytes) -> bytes:
+        return array("I", [token.id for token in self._tokenizer.model.tokenize(word.decode())]) \
+            .tobytes()
+
+    def _ids(self, words: list[bytes]) -> list[bytes]:
+        """Each word's tokens as 32-bit integers; bytes take a third of the memory of lists."""
         texts = [word.decode("utf-8", "surrogatepass") for word in words]
-        return [own.ids for own in
+        return [array("I", own.ids).tobytes() for own in
                 self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _stays_letters(self, word: bytes) -> bool:
@@ -67,10 +77,9 @@ class WordEncoder:
     def _part_ids(self, parts: list[bytes]) -> None:
         """Encode what isn't known yet."""
         fresh = list({part for part in parts if part not in self._parts})
-        tokenize = self._tokenizer.model.tokenize
         plain = [part for part in fresh if self._lowers and part.isalpha() and part.islower()]
         for part in plain:
-            self._parts[part] = [token.id for token in tokenize(part.decode())]
+            self._parts[part] = self._plain_ids(part)
         others = [part for part in fresh if part not in self._parts]
         self._parts.update(zip(others, self._ids(others)))
 
@@ -78,7 +87,7 @@ class WordEncoder:
         """Where each word's tokens start among all tokens seen, and how many they are."""
         if not words:
             self._tokens = np.zeros(0, dtype="<u4")
-            self._parts: dict[bytes, list[int]] = {}
+            self._parts: dict[bytes, bytes] = {}
         # Letters and the marks behind them are encoded apart, and each only once.
         cores = [word.rstrip(b".,;:!?*#$%&") for word in words]
         cores = [core if core.isalpha() or self._stays_letters(core) else word
@@ -88,9 +97,9 @@ class WordEncoder:
         self._part_ids(ends)
         found = [self._parts[core] + self._parts[end] if end else self._parts[core]
                  for core, end in zip(cores, ends)]
-        counts = np.array([len(own) for own in found], dtype=np.int64)
+        counts = np.array([len(own) for own in found], dtype=np.int64) // 4
         starts = len(self._tokens) + counts.cumsum() - counts
-        tokens = np.fromiter(chain.from_iterable(found), dtype="<u4")
+        tokens = np.frombuffer(b"".join(found), dtype=np.uint32).astype("<u4")
         self._tokens = np.concatenate([self._tokens, tokens])
         return np.stack([starts, counts], axis=1).reshape(-1, 2)
 
@@ -107,12 +116,6 @@ class WordEncoder:
             yield np.append(tokens[start:end], np.array([SEPARATOR], dtype="<u4"))
 
 
-@lru_cache(maxsize=1)
-def word_encoder(tokenizer_json: str) -> WordEncoder:
-    """The encoder that all tasks of a Python worker share, with the words it has seen."""
-    return WordEncoder(tokenizer_json)
-
-
 def token_pieces(documents: DataFrame, tokenizer_json: str,
                  capacity: int = CAPACITY) -> DataFrame:
     """The tokens of every document and a separator, cut into pieces of ``capacity`` tokens.
@@ -124,7 +127,8 @@ def token_pieces(documents: DataFrame, tokenizer_json: str,
     id_type = documents.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer_json)
+        # Its words are forgotten with the task, so that the worker's next job has their memory.
+        encoder = WordEncoder(tokenizer_json)
         for batch in batches:
             row = 0
             for block in text_blocks(batch.column(1).to_pylist()):

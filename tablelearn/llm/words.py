@@ -14,7 +14,7 @@ class WordTable(dict):
     afresh between batches when it exceeds ``limit`` words, which bounds the memory of a task.
     """
 
-    def __init__(self, describe: Callable[[list[str]], np.ndarray], limit: int = 300_000):
+    def __init__(self, describe: Callable[[list[str]], np.ndarray], limit: int = 100_000):
         super().__init__()
         self._describe, self._limit = describe, limit
         self._fresh: list[str] = []
@@ -42,7 +42,7 @@ class WordTable(dict):
         return np.asarray(numbers, dtype=np.int64), np.asarray(starts, dtype=np.int64)
 
 
-def text_blocks(texts: Iterable[str | None], characters: int = 2_000_000) -> Iterable[list[str]]:
+def text_blocks(texts: Iterable[str | None], characters: int = 500_000) -> Iterable[list[str]]:
     """Consecutive texts in lists of about ``characters``; a missing text counts as empty."""
     block, size = [], 0
     for text in texts:
