@@ -27,12 +27,15 @@ SECRET_WORDS = ["access", "api", "auth", "bearer", "credential", "key", "login",
                 "password", "private", "pwd", "secret", "token"]
 _ANNOUNCED = f"(?i:{'|'.join(SECRET_WORDS)})"
 #: A value behind a word that announces it, or a long run; a run that starts with such a word and an
-#: equals sign is left to the first case.
+#: equals sign is left to the first case. Nearly all places in a text fail one of the first two tests,
+#: and nearly all others a short one before the search for the announcing word, which is slow.
 CANDIDATE = (
+    r"(?<![\w+/.-])(?=[^\s\"'`<>]{5})(?:"
+    r"(?<=[:=]\s{0,2}[\"'`]?)"
     rf"(?<={_ANNOUNCED}[\"']?\s{{0,2}}[:=]\s{{0,2}}[\"'`]?)[^\s\"'`<>:=][^\s\"'`<>]{{4,}}(?<![.,;:!?)])"
-    rf"|(?<![A-Za-z0-9+/_.=-])(?![A-Za-z0-9_-]{{0,40}}{_ANNOUNCED}=[^\s=])"
-    r"(?:(?=[A-Za-z+/_.=-]*+\d)[A-Za-z0-9+/_.=-]{11,}[A-Za-z0-9+/_=-]"
-    r"|[A-Z]{16,}+(?![A-Za-z0-9+/_=-]))")
+    r"|(?<!=)(?=[\w+/.=-]{12})(?=[A-Za-z+/_.=-]*+\d|[A-Z]{16})"
+    rf"(?![\w-]{{0,40}}{_ANNOUNCED}=[^\s=])"
+    r"(?:(?=[A-Za-z+/_.=-]*+\d)[\w+/.=-]{11,}[\w+/=-]|[A-Z]{16,}+(?![\w+/=-])))")
 HARMLESS_WORDS = ["build", "card", "checksum", "commit", "digest", "example", "hash", "id",
                   "invoice", "order", "sample", "serial", "sha", "test", "uuid", "version"]
 FEATURES = ["length", "digits", "capitals", "marks", "kind_changes", "case_changes", "covered",
