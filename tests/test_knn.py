@@ -4,9 +4,10 @@ equal-key and different-key restrictions, and more dimensions than sort axes."""
 
 import random
 
+import numpy as np
 import pytest
 
-from tablelearn.operators.knn import majority_vote, nearest_neighbours
+from tablelearn.operators.knn import cells_of, cuts, majority_vote, nearest_neighbours
 
 
 def _brute(queries, train, k, same=None, differ=None):
@@ -128,3 +129,20 @@ def test_independent_of_partitioning(spark):
     a = nearest_neighbours(qdf, tdf, 5, 4, **kwargs)
     b = nearest_neighbours(qdf.repartition(7), tdf.repartition(3, "tid"), 5, 4, **kwargs)
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_rows_without_a_distance_hide_no_others(spark):
+    queries, train = _data(9, 200, 40, 4)
+    want = _brute(queries, train, 5)
+    nowhere = [(5000 + i, [float("nan"), 0.0, 0.0, 0.0], 1.0, 0, 0) for i in range(9)]
+    assert _run(spark, queries, train + nowhere, 5, 4)[0] == want
+
+
+def test_cells_are_even_with_outliers_and_mostly_equal_axes():
+    rng = np.random.default_rng(3)
+    points = rng.normal(size=(40_000, 4))
+    points[:, 0] = np.where(rng.random(40_000) < 0.95, 0.0, points[:, 0])
+    points[:, 1] = np.round(points[:, 1], 1)
+    points[:5, 2] = 1e9
+    sizes = np.bincount(cells_of(points, *cuts(points[::12], 8)))[256:]
+    assert len(sizes) == 256 and sizes.sum() == 40_000 and sizes.max() < 3 * 40_000 / 256
