@@ -237,7 +237,8 @@ def nearest_neighbours(queries: DataFrame, train: DataFrame, k: int, dims: int,
     q = with_axes(queries, q_axes, F.col(query_id).alias("qid"),
                   (F.col(differ) if differ else F.lit(1)).alias("_qd"),
                   F.monotonically_increasing_id().alias("_row"))
-    q = write_table(q.withColumn("cell", _cell(tree, q_axes)), fresh_path(spark, "neighbour_queries"))
+    q = write_table(q.withColumn("cell", _cell(tree, q_axes)),
+                    fresh_path(spark, "neighbour_queries"))
     d2 = _sum_of_squares([F.col(a) - F.col(b) for a, b in zip(q_axes, t_axes)])
 
     # The closest row of each of k parts: the farthest of these k rows is a limit.
@@ -253,7 +254,8 @@ def nearest_neighbours(queries: DataFrame, train: DataFrame, k: int, dims: int,
     limited = write_table(limited, fresh_path(spark, "neighbour_limits"))
 
     by_query = Window.partitionBy("_row").orderBy("d2", "tid")
-    return (_dealt(_cells_within(limited, levels, s_cols, dims), *s_cols, "node").join(cells, [*s_cols, "node"])
+    within = _cells_within(limited, levels, s_cols, dims)
+    return (_dealt(within, *s_cols, "node").join(cells, [*s_cols, "node"])
             .where((F.col("_qd") != F.col("_td")) & (d2 <= F.col("limit")))
             .select("_row", "qid", "tid", "label", d2.alias("d2"))
             .withColumn("rank", F.row_number().over(by_query)).where(F.col("rank") <= k)
