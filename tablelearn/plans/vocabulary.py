@@ -25,16 +25,30 @@ def word_slots(words: DataFrame) -> DataFrame:
     return write_table(slots, fresh_path(words.sparkSession, "vocabulary"))
 
 
+def _word_counts(words: DataFrame) -> DataFrame:
+    """``rev_id``, ``word`` and ``n`` for each distinct word of a list, counted as runs of the sorted
+    list so that no occurrence leaves its task; an empty list gives one row without a word."""
+    def start(word: Column, at: Column) -> Column:
+        return F.when((at == 0) | (word != F.get("words", at - 1)), at)
+
+    runs = words.select("rev_id", F.sort_array("words").alias("words")).select(
+        "rev_id", "words", F.filter(F.transform("words", start), F.isnotnull).alias("starts"))
+    return runs.select("rev_id", F.explode_outer(F.transform("starts", lambda first, run: F.struct(
+        F.get("words", first).alias("word"),
+        (F.coalesce(F.get("starts", run + 1), F.size("words")) - first).alias("n")))).alias("run")) \
+        .select("rev_id", "run.word", "run.n")
+
+
 def term_vectors(words: DataFrame, slots: DataFrame) -> DataFrame:
     """``rev_id`` and its word counts as a sparse vector ``size``, ``indices``, ``values`` over the
     vocabulary ``slots``; no words give empty arrays."""
     size = slots.count()
-    counts = words.select("rev_id", F.explode_outer("words").alias("word")) \
-        .groupBy("rev_id", "word").agg(F.count("word").cast("double").alias("n"))
+    # Both groupings below use this one shuffle.
+    counts = _word_counts(words).join(slots, "word", "left").select("rev_id", "slot", "n") \
+        .repartition("rev_id").groupBy("rev_id", "slot").agg(F.sum("n").cast("double").alias("n"))
     # An absent word has no slot, and the list leaves it out; a list is bounded by one text.
     entry = F.when(F.col("slot").isNotNull(), F.struct("slot", "n"))
-    return (counts.join(slots, "word", "left").groupBy("rev_id")
-            .agg(F.array_sort(F.collect_list(entry)).alias("entries"))
+    return (counts.groupBy("rev_id").agg(F.array_sort(F.collect_list(entry)).alias("entries"))
             .select("rev_id", F.lit(size).alias("size"), F.col("entries.slot").alias("indices"),
                     F.col("entries.n").alias("values")))
 

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablelearn.plans import vocabulary, vocabulary_sql
 from tablelearn.sources.tables import REVISIONS_SCHEMA
@@ -32,3 +33,14 @@ def test_late_revisions_are_summarised_on_their_own(spark):
     got = vocabulary.vocabulary_sizes(early.union(late)).collect()
     assert sorted(tuple(r) for r in got) == [(dt.date(2024, 3, 1), 3, 3, 3),
                                              (dt.date(2024, 3, 9), 2, 4, 4)]
+
+
+def test_words_are_counted_before_one_shuffle(spark, capsys):
+    words = spark.createDataFrame([(1, ["b", "a", "b", "d", "b"]), (2, []), (3, ["a"]), (3, ["c", "a"])],
+                                  "rev_id long, words array<string>")
+    slots = spark.createDataFrame([("a", 0), ("b", 1), ("c", 2), ("d", 3)], "word string, slot int")
+    vectors = vocabulary.term_vectors(words, F.broadcast(slots))
+    vectors.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert sorted(tuple(row) for row in vectors.collect()) == [
+        (1, 4, [0, 1, 3], [1.0, 3.0, 1.0]), (2, 4, [], []), (3, 4, [0, 2], [2.0, 1.0])]
