@@ -126,9 +126,10 @@ def article_word_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def article_word_counts_df(spark: SparkSession, root: str) -> DataFrame:
-    """The word counts as a lazy DataFrame, without writing them."""
+    """The word counts as a lazy DataFrame, without writing them. Stop words are removed by
+    a join."""
     return count_words(kept_token_rows(valid_texts(read_revisions(spark, root)),
-                                       read_stop_words(spark, root)))
+                                       read_stop_words(spark, root), listed=0))
 
 
 def article_top_words(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
